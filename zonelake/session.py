@@ -45,3 +45,11 @@ def lake_root(spark: SparkSession) -> str:
 
 def lake_path(spark: SparkSession, relative: str) -> str:
     return f"{lake_root(spark)}/{relative.strip('/')}"
+
+
+def source_tag(path: str) -> str:
+    """Short stable tag of an input folder, so stateful jobs (commit logs,
+    stream checkpoints, merged targets) keep separate state per source."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

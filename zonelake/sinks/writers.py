@@ -25,21 +25,26 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     return int(obs.get.get("rows", 0))
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
+    """Replace only the partitions present in ``df`` (dynamic overwrite); returns rows written."""
+    obs = Observation()
+    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .option("compression", "snappy")
+       .partitionBy(*partition_by)
+       .parquet(path))
+    return int(obs.get.get("rows", 0))
+
+
 def write_snapshot(df: DataFrame, root: str, stamp: str) -> int:
     """Write a full copy as ``root/date_ingesta=<stamp>/``; returns the rows written.
 
     Dynamic partition overwrite replaces only the folder of this stamp: older
     snapshots stay. An empty input writes no folder and reports 0.
     """
-    obs = Observation()
-    (df.withColumn(SNAPSHOT_PARTITION, F.lit(stamp))
-       .observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .option("compression", "snappy")
-       .partitionBy(SNAPSHOT_PARTITION)
-       .parquet(root))
-    return int(obs.get.get("rows", 0))
+    return overwrite_partitions(df.withColumn(SNAPSHOT_PARTITION, F.lit(stamp)), root,
+                                [SNAPSHOT_PARTITION])
 
 
 def write_json_lines(df: DataFrame, path: str) -> int:
