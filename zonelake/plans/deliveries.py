@@ -15,7 +15,7 @@ from zonelake.functions.rules import (age_band, code_text, count_where, counted_
                                       day_span, department_name, lenient_date, lenient_int)
 from zonelake.operators.enrich import latest_snapshot
 from zonelake.operators.latest import latest_delivery_per_case
-from zonelake.plans.refined import DEPARTMENT_ORDER, summarize_departments
+from zonelake.plans.refined import department_order, summarize_departments
 from zonelake.schema import DECEASED
 from zonelake.sources.tables import raw_cases, snapshots
 
@@ -277,7 +277,7 @@ def latest_status_cases(raw: DataFrame) -> DataFrame:
 
 
 def department_summary_latest_status(raw: DataFrame) -> DataFrame:
-    return summarize_departments(latest_status_cases(raw)).orderBy(*DEPARTMENT_ORDER)
+    return summarize_departments(latest_status_cases(raw)).orderBy(*department_order())
 
 
 def run_department_summary_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,16 @@ from zonelake.sinks.writers import overwrite_parquet
 from zonelake.sources.files import data_files, file_listing
 from zonelake.sources.tables import raw_cases, snapshots
 
-DEPARTMENT_ORDER = [F.desc("total_casos_por_depto"), F.asc_nulls_first("nombre_departamento")]
-SEX_STATUS_ORDER = [F.desc("total_casos"), F.asc_nulls_first("sexo"), F.asc_nulls_first("estado")]
+
+
+def department_order() -> list:
+    """Largest department first, ties by name with NULL first."""
+    return [F.desc("total_casos_por_depto"), F.asc_nulls_first("nombre_departamento")]
+
+
+def sex_status_order() -> list:
+    """Largest pair first, ties by sex then status with NULL first."""
+    return [F.desc("total_casos"), F.asc_nulls_first("sexo"), F.asc_nulls_first("estado")]
 
 _DEPARTMENT_SUMMARY_SELECT = f"""
 SELECT nombre_departamento,
@@ -84,18 +92,18 @@ def run_department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department summary of the trusted rows (latest snapshot), overwritten in
     the refined zone and returned largest first."""
     summary = summarize_departments(trusted_rows(spark, tables_dir, "latest"))
-    return _write_and_reread(spark, summary, REFINED_DEPARTMENT_PATH, DEPARTMENT_ORDER)
+    return _write_and_reread(spark, summary, REFINED_DEPARTMENT_PATH, department_order())
 
 
 def run_department_summary_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary the original job gives after several ingests (every snapshot joined)."""
-    return summarize_departments(trusted_rows(spark, tables_dir, "all")).orderBy(*DEPARTMENT_ORDER)
+    return summarize_departments(trusted_rows(spark, tables_dir, "all")).orderBy(*department_order())
 
 
 def run_sex_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sex x status summary, overwritten in the refined zone, largest first."""
     summary = summarize_sex_status(trusted_rows(spark, tables_dir, "latest"))
-    return _write_and_reread(spark, summary, REFINED_SEX_STATUS_PATH, SEX_STATUS_ORDER)
+    return _write_and_reread(spark, summary, REFINED_SEX_STATUS_PATH, sex_status_order())
 
 
 # ---------------------------------------------------------------- raw -> refined
@@ -119,10 +127,10 @@ def raw_to_refined(spark: SparkSession, raw: DataFrame, snaps: DataFrame, lake:
     counts = [("trusted", write_trusted(build_trusted(raw, snaps, "latest"), trusted_path))]
     written = spark.read.parquet(trusted_path)
     counts.append(("resumen_departamental", overwrite_parquet(
-        summarize_departments(written).orderBy(*DEPARTMENT_ORDER),
+        summarize_departments(written).orderBy(*department_order()),
         f"{lake}/{REFINED_DEPARTMENT_PATH}")))
     counts.append(("sexo_estado", overwrite_parquet(
-        summarize_sex_status(written).orderBy(*SEX_STATUS_ORDER),
+        summarize_sex_status(written).orderBy(*sex_status_order()),
         f"{lake}/{REFINED_SEX_STATUS_PATH}")))
     return RefinedRun(counts)
 
@@ -177,7 +185,7 @@ def export_summary_json(spark: SparkSession, folder: str) -> JsonExport:
     paths = [r.path for r in data_files(file_listing(spark, folder)).select("path").collect()]
     if not paths:
         return JsonExport("no data", 0, None, None)
-    records = fill_missing_means(spark.read.parquet(*paths)).orderBy(*DEPARTMENT_ORDER)
+    records = fill_missing_means(spark.read.parquet(*paths)).orderBy(*department_order())
     doc_row = summary_document(records).first()
     count = records.count()
     return JsonExport("ok", count, doc_row[0] if count else "[]", records)
