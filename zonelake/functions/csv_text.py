@@ -33,11 +33,21 @@ def raw_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Drop a field's outer quotes and turn doubled quotes into one."""
-    closed = F.regexp_extract(field, r'^"((?:[^"]|"")*)"$', 1)
-    opened = F.regexp_extract(field, r'^"((?:[^"]|"")*)$', 1)
-    inner = F.when(field.rlike(r'^"(?:[^"]|"")*"$'), closed).otherwise(opened)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Drop a quoted field's outer quotes and turn doubled quotes into one.
+
+    A field opened by a quote and never closed runs to the line end and loses
+    its opening quote; any other field (including one with text after its
+    closing quote) is kept as it is.
+    """
+    closed = r'^"((?:[^"]|"")*)"$'
+    opened = r'^"((?:[^"]|"")*)$'
+    return (F.when(field.rlike(closed), _undouble(F.regexp_extract(field, closed, 1)))
+            .when(field.rlike(opened), _undouble(F.regexp_extract(field, opened, 1)))
+            .otherwise(field))
+
+
+def _undouble(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
 
 
 def split_fields(line: Column) -> Column:

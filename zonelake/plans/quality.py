@@ -149,8 +149,8 @@ def run_unmatched_municipality_codes(spark: SparkSession, tables_dir: str) -> Da
 UNMATCHED_MUNICIPALITY_CODES_SQL = f"""
 WITH {_LATEST_CODES_CTE.strip()},
 r AS (SELECT codigo_dane_municipio, count(*) AS rows,
-             list_sort(list_distinct(list(cod_divipola_depto) FILTER (WHERE cod_divipola_depto IS NOT NULL)))
-               AS departments
+             coalesce(list_sort(list_distinct(list(cod_divipola_depto) FILTER (WHERE cod_divipola_depto IS NOT NULL))),
+                      []::VARCHAR[]) AS departments
       FROM casos_raw WHERE codigo_dane_municipio IS NOT NULL GROUP BY 1)
 SELECT codigo_dane_municipio, rows, {_CLEAN_CODE_SQL.format(c='codigo_dane_municipio')} AS cleaned,
        coalesce({_CLEAN_CODE_SQL.format(c='codigo_dane_municipio')} IN (SELECT c FROM codes), false)
