@@ -81,8 +81,8 @@ def test_exact_median_even_and_odd(spark):
     assert got == {"a": (4, 4.0, 1, 10), "b": (3, 2.0, -4, 2)}
 
 
-def test_outcome_classifier_quality(spark, tables):
-    result = models.outcome_classifier(raw_cases(spark, tables))
+def test_outcome_classifier_quality(spark, tables, tmp_path):
+    result = models.outcome_classifier(raw_cases(spark, tables), str(tmp_path / "model"))
     scores = result.scores
     assert scores.where("p_fallecido < 0 OR p_fallecido > 1 OR p_fallecido IS NULL").count() == 0
     assert scores.count() == raw_cases(spark, tables).where("id_caso IS NOT NULL").select("id_caso").distinct().count()

@@ -51,6 +51,21 @@ def municipality_attributes(snaps: DataFrame) -> DataFrame:
     )
 
 
+def join_attributes(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The dimension's join key and attributes, marked for broadcast when small.
+
+    Prepare it once and reuse it with ``enrich_with`` when the same dimension
+    enriches many batches.
+    """
+    return broadcast_if_small(municipality_attributes(dim), max_rows)
+
+
+def enrich_with(cases: DataFrame, attrs: DataFrame, case_key: str = "codigo_dane_municipio") -> DataFrame:
+    """Left outer equi-join of cases with prepared dimension attributes."""
+    return (cases.join(attrs, cases[case_key] == attrs["_codigo_dim"], "left")
+            .drop("_codigo_dim"))
+
+
 def left_enrich(cases: DataFrame, dim: DataFrame, case_key: str = "codigo_dane_municipio",
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Left outer equi-join on the code text.
@@ -58,6 +73,4 @@ def left_enrich(cases: DataFrame, dim: DataFrame, case_key: str = "codigo_dane_m
     Unmatched or NULL codes keep one row with NULL attributes; a code held by
     several dimension rows yields one row per dimension row.
     """
-    attrs = broadcast_if_small(municipality_attributes(dim), max_rows)
-    return (cases.join(attrs, cases[case_key] == attrs["_codigo_dim"], "left")
-            .drop("_codigo_dim"))
+    return enrich_with(cases, join_attributes(dim, max_rows), case_key)

@@ -12,9 +12,10 @@ from the same files (the choice is deterministic) and dynamic partition
 overwrite replaces its rows, so nothing is lost or doubled. A committed file
 is never chosen again.
 
-Choosing a batch never collects file names to the driver: files are ranked by
-first arrival with a window over the file list (one row per file) and joined
-back to the raw rows.
+Choosing batches never collects file names to the driver: pending files are
+ranked by first arrival with a window over the file list (one row per file),
+numbered into batches once per run, and each batch's names are broadcast into
+a semi-join with the raw rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonelake.plans.trusted import build_trusted
+from zonelake.operators.enrich import join_attributes, latest_snapshot
+from zonelake.plans.trusted import build_trusted_with
 from zonelake.schema import TRUSTED_COLUMNS
 from zonelake.session import lake_path, source_tag
 from zonelake.sinks.writers import overwrite_partitions
@@ -79,36 +81,43 @@ class IncrementalLoader:
         last = log.agg(F.max("batch_id")).first()[0]
         return 0 if last is None else int(last) + 1
 
-    def run_batch(self, raw: DataFrame, snaps: DataFrame) -> BatchResult | None:
-        """Load the next batch of files; None when every file is committed."""
-        w = Window.partitionBy(F.lit(1)).orderBy("first_arrival", "archivo")
-        batch_files = (self.pending_files(raw)
-                       .withColumn("_rank", F.row_number().over(w))
-                       .where(F.col("_rank") <= self.files_per_batch)
-                       .select("archivo"))
-        batch_files = batch_files.checkpoint()
-        n_files = batch_files.count()
-        if n_files == 0:
-            return None
-        batch_id = self.next_batch_id()
-        rows = build_trusted(raw.join(batch_files, "archivo", "left_semi"), snaps, "latest")
-        written = self._overwrite_batch(rows, self.data_path, batch_id)
-        self._overwrite_batch(batch_files, self.log_path, batch_id)
-        return BatchResult(batch_id, n_files, written)
-
-    def _overwrite_batch(self, df: DataFrame, path: str, batch_id: int) -> int:
-        return overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+    def plan_batches(self, raw: DataFrame) -> DataFrame:
+        """Pending files numbered into batches (0, 1, ...) by first arrival.
 
-    def run_all(self, raw: DataFrame, snaps: DataFrame, max_batches: int | None = None) -> list[BatchResult]:
-        """Run batches until every file is committed (or ``max_batches`` ran)."""
+        One row per file, ranked once per run and checkpointed, so choosing a
+        batch does not rescan the raw table.
+        """
+        w = Window.partitionBy(F.lit(1)).orderBy("first_arrival", "archivo")
+        offset = F.floor((F.row_number().over(w) - 1) / F.lit(self.files_per_batch)).cast("int")
+        return self.pending_files(raw).select("archivo", offset.alias("_batch")).checkpoint()
+
+    def run_all(self, raw: DataFrame, snaps: DataFrame,
+                max_batches: int | None = None) -> list[BatchResult]:
+        """Load pending files batch by batch until all are committed (or
+        ``max_batches`` ran). Each batch writes its rows, then commits its files."""
+        plan = self.plan_batches(raw)
+        stats = plan.agg(F.count(F.lit(1)).alias("files"), F.max("_batch").alias("last")).first()
+        if not stats["files"]:
+            return []
+        attrs = join_attributes(latest_snapshot(snaps))
+        first_id = self.next_batch_id()
         done: list[BatchResult] = []
-        while max_batches is None or len(done) < max_batches:
-            result = self.run_batch(raw, snaps)
-            if result is None:
+        for k in range(int(stats["last"]) + 1):
+            if max_batches is not None and len(done) >= max_batches:
                 break
-            done.append(result)
+            # At most files_per_batch names: a bounded broadcast.
+            files = F.broadcast(plan.where(F.col("_batch") == k).select("archivo"))
+            batch_id = first_id + k
+            rows = build_trusted_with(raw.join(files, "archivo", "left_semi"), attrs)
+            written = self._overwrite_batch(rows, self.data_path, batch_id)
+            self._overwrite_batch(files, self.log_path, batch_id)
+            n_files = min(self.files_per_batch, int(stats["files"]) - k * self.files_per_batch)
+            done.append(BatchResult(batch_id, n_files, written))
         return done
 
+    def _overwrite_batch(self, df: DataFrame, path: str, batch_id: int) -> int:
+        return overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
     def committed_rows(self) -> DataFrame:
         """Trusted rows of committed batches only."""
         data = self.spark.read.parquet(self.data_path)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -36,6 +36,7 @@ from zonelake.sources.tables import raw_cases
 
 CATEGORICAL = ["sexo", "nombre_departamento", "tipo_contagio", "unidad_medida_edad", "banda"]
 METRICS_PATH = "refined/modelos/desenlace_metricas"
+MODEL_PATH = "refined/modelos/desenlace_modelo"
 
 
 # ------------------------------------------------------------- outcome classifier
@@ -79,15 +80,17 @@ def outcome_examples(raw: DataFrame) -> DataFrame:
 
 
 def outcome_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    """Index and one-hot encode the categories (one pass for all columns), then
+    a logistic regression that standardises features internally."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["edad_anios", "edad_desconocida", "mes_notificacion", "fecha_desconocida"]
         + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False)
-    lr = LogisticRegression(featuresCol="scaled", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 @dataclass(frozen=True)
@@ -98,11 +101,18 @@ class OutcomeModel:
     test_deaths: int
 
 
-def outcome_classifier(raw: DataFrame) -> OutcomeModel:
-    """Train on the labelled train fold, score every case, evaluate on the test fold."""
+def outcome_classifier(raw: DataFrame, model_path: str) -> OutcomeModel:
+    """Train on the labelled train fold, score every case, evaluate on the test fold.
+
+    The fitted pipeline is saved to ``model_path`` and scoring uses the saved
+    copy: the in-memory model keeps a training summary tied to the session,
+    which Spark cannot ship to executors once the session has used
+    ``observe``.
+    """
     examples = outcome_examples(raw).checkpoint()
     train = examples.where((F.col("fold") == "train") & F.col("label").isNotNull())
-    model = outcome_pipeline().fit(train)
+    outcome_pipeline().fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = model.transform(examples).withColumn(
         "p_fallecido", vector_to_array("probability")[1])
     scores = scored.select("id_caso", "fold", "label", "p_fallecido").checkpoint()
@@ -119,7 +129,7 @@ def outcome_classifier(raw: DataFrame) -> OutcomeModel:
 
 def run_outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and score; the test-fold AUC is written beside the refined zone."""
-    result = outcome_classifier(raw_cases(spark, tables_dir))
+    result = outcome_classifier(raw_cases(spark, tables_dir), lake_path(spark, MODEL_PATH))
     metrics = spark.createDataFrame(
         [(result.test_auc, result.test_rows, result.test_deaths)],
         "auc_test double, filas_test bigint, fallecidos_test bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.functions.duckdb_rules import TRUSTED_ALL_SNAPSHOTS_CTE, TRUSTED_LATEST_CTE
 from zonelake.functions.rules import code_text, department_name, lenient_date, lenient_int
-from zonelake.operators.enrich import latest_snapshot, left_enrich
+from zonelake.operators.enrich import enrich_with, latest_snapshot, left_enrich
 from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_PATH
 from zonelake.session import lake_path
 from zonelake.sinks.writers import overwrite_parquet
@@ -52,6 +52,11 @@ def build_trusted(raw: DataFrame, snaps: DataFrame, snapshots_used: str = "lates
     return left_enrich(clean_cases(raw), dim).select(*TRUSTED_COLUMNS)
 
 
+def build_trusted_with(raw: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Trusted rows against dimension attributes prepared with ``join_attributes``."""
+    return enrich_with(clean_cases(raw), attrs).select(*TRUSTED_COLUMNS)
+
+
 def trusted_rows(spark: SparkSession, tables_dir: str, snapshots_used: str = "latest") -> DataFrame:
     """Trusted rows computed from the tables in ``tables_dir`` (not written)."""
     return build_trusted(raw_cases(spark, tables_dir), snapshots(spark, tables_dir), snapshots_used)

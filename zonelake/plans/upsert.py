@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.duckdb_rules import date_sql, dept_sql, int_sql
 from zonelake.functions.rules import code_text, department_name, lenient_date, lenient_int
-from zonelake.operators.enrich import broadcast_if_small
+from zonelake.operators.enrich import BROADCAST_MAX_ROWS
 from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.session import lake_path, source_tag
 from zonelake.sinks.writers import overwrite_parquet
@@ -58,19 +58,27 @@ def current_version_rows(raw: DataFrame) -> DataFrame:
         "recuperado", "estado", "sexo", "fecha_diagnostico", "fecha_recuperacion", "fecha_muerte")
 
 
-def merge_delivery(target: DataFrame | None, delivery_raw: DataFrame) -> DataFrame:
-    """The target after merging one delivery: newer versions replace older ones."""
-    incoming = current_version_rows(delivery_raw)
+def merge_delivery(target: DataFrame | None, delivery_raw: DataFrame,
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The target after merging one delivery: newer versions replace older ones.
+
+    The delivery's per-id reduction is checkpointed once (it feeds three
+    joins). When its row count is within the broadcast bound, it and the id
+    sets derived from it, which can only be smaller, are broadcast, so the
+    target is scanned twice and never shuffled.
+    """
+    incoming = current_version_rows(delivery_raw).checkpoint()
     if target is None:
         return incoming
+    small = incoming.count() <= max_broadcast_rows
+    hint = F.broadcast if small else (lambda df: df)
     order_key = F.struct(*[F.col(c) for c in ORDER])
-    incoming = broadcast_if_small(incoming)
     held = target.select(KEY, order_key.alias("_held"))
-    # Target rows streamed past the broadcast delivery: ids where the held version is newer.
-    stale = (held.join(incoming.select(KEY, order_key.alias("_new")), KEY)
+    # Ids where the target already holds a version at least as new.
+    stale = (held.join(hint(incoming.select(KEY, order_key.alias("_new"))), KEY)
              .where(F.col("_new") <= F.col("_held")).select(KEY))
-    winners = incoming.join(broadcast_if_small(stale), KEY, "left_anti")
-    kept = target.join(broadcast_if_small(winners.select(KEY)), KEY, "left_anti")
+    winners = incoming.join(hint(stale), KEY, "left_anti")
+    kept = target.join(hint(winners.select(KEY)), KEY, "left_anti")
     return kept.unionByName(winners)
 
 
