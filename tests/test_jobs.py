@@ -146,3 +146,36 @@ def test_json_lines_round_trip(spark, lake):
     assert all(set(p) == set(trusted.columns) for p in parsed)
     assert sorted(p["edad"] is None for p in parsed).count(True) == 2
     assert {p["fecha_notificacion"] for p in parsed} == {None}
+
+
+def _write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_read_case_csv_names_fields_by_position(spark, lake):
+    from zonelake.schema import DELIVERED_FIELDS
+    from zonelake.sources.files import read_case_csv
+    from zonelake.sources.tables import WidthError
+
+    # Made-up delivery files with free-form header labels.
+    header24 = ",".join(f"Etiqueta {i}" for i in range(24))
+    row24 = ",".join(["2020-03-02", "77", "2020-03-01", "05", "NORTE", "5001", '"VILLA, ALTA"', "30", "1",
+                      "F", "Comunitaria", "Casa", "Leve", "", "", "Recuperado", "", "", "2020-03-01",
+                      "2020-03-11", "PCR", "6", "", "2020-03-03"])
+    _write(f"{lake}/a/entrega.csv", header24 + "\n" + row24 + "\n")
+    df = read_case_csv(spark, f"{lake}/a", escape='"')
+    assert df.columns == DELIVERED_FIELDS
+    r = df.first()
+    assert r.id_caso == "77" and r.nombre_municipio == "VILLA, ALTA" and r.columna_extra_date == "2020-03-03"
+
+    header23 = ",".join(f"Col {i}" for i in range(23))
+    _write(f"{lake}/b/date=2020-03-04/entrega.csv", header23 + "\n" + ",".join(row24.split(",")[:23]) + "\n")
+    df = read_case_csv(spark, f"{lake}/b")
+    assert df.columns == DELIVERED_FIELDS and df.first().columna_extra_date is not None
+
+    header25 = ",".join(f"X{i}" for i in range(25))
+    _write(f"{lake}/c/entrega.csv", header25 + "\n" + row24 + ",extra\n")
+    with pytest.raises(WidthError):
+        read_case_csv(spark, f"{lake}/c")

@@ -28,8 +28,12 @@ def fill_gaps(counts: DataFrame, group: str, day: str, values: Sequence[str],
               step_days: int = 1) -> DataFrame:
     """Counts on a dense calendar per group, missing steps as 0.
 
-    The group key may be NULL (a group of its own), so the join is NULL-safe.
+    The counts (one row per group and step) are checkpointed first: both the
+    calendar bounds and the join read them, and without it each would rescan
+    and re-aggregate the source rows. The group key may be NULL (a group of its
+    own), so the join is NULL-safe.
     """
+    counts = counts.checkpoint()
     cal = dense_calendar(counts, group, day, step_days)
     c = counts.select(F.col(group).alias("_g"), F.col(day).alias("_d"), *values)
     joined = cal.join(c, cal[group].eqNullSafe(c["_g"]) & (cal[day] == c["_d"]), "left")

@@ -220,15 +220,14 @@ def run_distinct_cases_approx_by_department(spark: SparkSession, tables_dir: str
 def heavy_municipalities(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Codes holding at least ``share`` of the rows with a code, with their counts.
 
-    Counting by code is a partially aggregated shuffle whose size is the number
-    of distinct codes, not rows; the threshold is read from the same counts.
+    Counting by code is one partially aggregated shuffle whose size is the
+    number of distinct codes, not rows. The total is a single scalar from the
+    same counts, so no task ever holds every code.
     """
     counts = (raw.where(F.col("codigo_dane_municipio").isNotNull())
               .groupBy("codigo_dane_municipio").agg(F.count(F.lit(1)).alias("casos_aprox")))
-    total = F.sum("casos_aprox").over(Window.partitionBy(F.lit(1)))
-    return (counts.withColumn("_total", total)
-            .where(F.col("casos_aprox") >= F.col("_total") * F.lit(share))
-            .select("codigo_dane_municipio", "casos_aprox"))
+    total = counts.agg(F.sum("casos_aprox")).first()[0] or 0
+    return counts.where(F.col("casos_aprox") >= F.lit(total * share))
 
 
 def run_approx_top_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +269,9 @@ LEFT JOIN names ON r.codigo_dane_municipio = names.code WHERE r.rank <= 20"""
 
 def latest_status_cases(raw: DataFrame) -> DataFrame:
     """Each case id at its most recent delivery, cleaned by the trusted rules."""
-    latest = latest_delivery_per_case(raw)
+    needed = raw.select("id_caso", "llegada", "archivo", "fila", DEPT, "edad", "recuperado",
+                        "fecha_diagnostico", "fecha_recuperacion")
+    latest = latest_delivery_per_case(needed)
     return latest.select(
         department_name(DEPT).alias(DEPT), lenient_int("edad").alias("edad"),
         "recuperado", "fecha_diagnostico", "fecha_recuperacion")

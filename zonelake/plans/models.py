@@ -56,7 +56,9 @@ def _category(c: F.Column) -> F.Column:
 def outcome_examples(raw: DataFrame) -> DataFrame:
     """One example per case id at its latest delivery, with label, fold and the
     attributes known at notification (never status, location or outcome dates)."""
-    latest = latest_delivery_per_case(raw)
+    latest = latest_delivery_per_case(raw.select(
+        "id_caso", "llegada", "archivo", "fila", "recuperado", "edad", "unidad_medida_edad",
+        "fecha_notificacion", "sexo", "nombre_departamento", "tipo_contagio"))
     edad = lenient_int("edad")
     years = age_in_years(edad, F.col("unidad_medida_edad"))
     notified = lenient_date("fecha_notificacion")
