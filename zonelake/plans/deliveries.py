@@ -372,16 +372,29 @@ DEDUPE_RAW_CASES_SQL = "SELECT DISTINCT * FROM casos_raw"
 def status_transitions(raw: DataFrame) -> DataFrame:
     """Outcome changes between consecutive deliveries of the same case.
 
-    The window is partitioned by case id, so one case's history is the unit of
-    work; histories are a handful of deliveries each.
+    A case's history is split into daily chunks (by landing date) so that even
+    a case id holding a large share of all rows is spread over many tasks.
+    Within a chunk the previous outcome comes from a window; the first row of
+    a chunk takes the last outcome of the case's previous non-empty chunk,
+    found on a summary with one row per (case, day).
     """
-    hist = raw.where(F.col("id_caso").isNotNull()).select(
-        "id_caso", "llegada", "archivo", "fila", "recuperado").dropDuplicates()
-    w = Window.partitionBy("id_caso").orderBy("llegada", "archivo", "fila")
-    steps = hist.select("id_caso", F.lag("recuperado").over(w).alias("from_status"),
-                        F.col("recuperado").alias("to_status"),
-                        F.row_number().over(w).alias("_i"))
-    changes = steps.where((F.col("_i") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    key = F.struct("llegada", "archivo", "fila")
+    hist = (raw.where(F.col("id_caso").isNotNull())
+            .select("id_caso", "llegada", "archivo", "fila", "recuperado").dropDuplicates()
+            .withColumn("_day", landing_date(F.col("llegada"))))
+    w = Window.partitionBy("id_caso", "_day").orderBy("llegada", "archivo", "fila")
+    steps = hist.select("id_caso", "_day", F.lag("recuperado").over(w).alias("from_status"),
+                        F.col("recuperado").alias("to_status"), F.row_number().over(w).alias("_i"))
+    inner = steps.where(F.col("_i") > 1).drop("_i")
+    chunks = hist.groupBy("id_caso", "_day").agg(
+        F.min_by("recuperado", key).alias("_first"), F.max_by("recuperado", key).alias("_last"))
+    wc = Window.partitionBy("id_caso").orderBy("_day")
+    across = (chunks.select("id_caso", "_day", F.lag("_last").over(wc).alias("from_status"),
+                            F.col("_first").alias("to_status"),
+                            F.lag("_day").over(wc).isNotNull().alias("_has_prev"))
+              .where("_has_prev").drop("_has_prev"))
+    pairs = inner.unionByName(across)
+    changes = pairs.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changes.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("id_caso").alias("cases"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.functions.csv_text import empty_to_null, split_fields, strip_header, strip_line
+from zonelake.operators.enrich import broadcast_if_small
 from zonelake.schema import DELIVERED_FIELDS, RAW_FIELDS
 from zonelake.sources.tables import csv_lines, raw_cases
 
@@ -95,7 +96,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     accepted = file_widths(lines).where(F.col("status") == "ok").select(
         "archivo", "header_fields", "folder_date")
-    rows = data_lines(lines).join(accepted, "archivo")
+    # One row per file: broadcast when the file count allows, so a file holding
+    # a large share of all lines is never gathered into one join partition.
+    rows = data_lines(lines).join(broadcast_if_small(accepted), "archivo")
     cols = [empty_to_null(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)]
     extra = F.when(F.col("header_fields") == len(DELIVERED_FIELDS),
                    empty_to_null(F.get(F.col("fields"), len(RAW_FIELDS)))).otherwise(F.col("folder_date"))
