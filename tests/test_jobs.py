@@ -179,3 +179,37 @@ def test_read_case_csv_names_fields_by_position(spark, lake):
     _write(f"{lake}/c/entrega.csv", header25 + "\n" + row24 + ",extra\n")
     with pytest.raises(WidthError):
         read_case_csv(spark, f"{lake}/c")
+
+
+def test_batch_over_lake_folders(spark, lake):
+    import csv
+
+    from fixtures import CASES, MUNICIPALITIES, SUMMARY_ALL_SNAPSHOTS
+    from zonelake.schema import RAW_FIELDS
+
+    # Made-up delivery: the fixture cases as one 23-field CSV file under a date= folder.
+    path = f"{lake}/raw/casos/date=2024-01-01/entrega_1.csv"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow([f"campo {i}" for i in range(23)])
+        for cid, dept, code, age, unit, sex, status, outcome, diag, recov in CASES:
+            row = dict.fromkeys(RAW_FIELDS, "")
+            row.update(id_caso=cid, nombre_departamento=dept or "", codigo_dane_municipio=code or "",
+                       edad=age or "", unidad_medida_edad=unit, sexo=sex or "", estado=status or "",
+                       recuperado=outcome or "", fecha_diagnostico=diag or "", fecha_recuperacion=recov or "")
+            w.writerow([row[c] for c in RAW_FIELDS])
+    source = spark.createDataFrame(MUNICIPALITIES, "cod_municipio bigint, nombre_municipio string, poblacion_total bigint")
+    for stamp in ("20240101_000000", "20240102_000000"):
+        dimension.ingest_snapshot(spark, source, f"{lake}/raw/rds/municipios", stamp)
+
+    run = refined.raw_to_refined_from_lake(spark, lake)
+    assert run.counts == [("trusted", 8), ("resumen_departamental", 4), ("sexo_estado", 6)]
+    got = spark.read.parquet(f"{lake}/{REFINED_DEPARTMENT_PATH}").orderBy(*refined.department_order()).collect()
+    assert [(r[0], r[1]) for r in got] == [(n, c) for n, c, _, _ in SUMMARY_LATEST]
+
+    run = refined.raw_to_refined_from_lake(spark, lake, snapshots_used="all")
+    assert run.counts[0] == ("trusted", 12)
+    got = spark.read.parquet(f"{lake}/{REFINED_DEPARTMENT_PATH}").orderBy(*refined.department_order()).collect()
+    assert [(r[0], r[1], None if r[2] is None else round(r[2], 6), round(r[3], 6)) for r in got] == \
+        SUMMARY_ALL_SNAPSHOTS

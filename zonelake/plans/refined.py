@@ -18,10 +18,11 @@ from zonelake.functions.duckdb_rules import (RECOVERY_DAYS_SQL, TRUSTED_ALL_SNAP
                                              TRUSTED_LATEST_CTE)
 from zonelake.functions.rules import counted_recovery_days
 from zonelake.plans.trusted import build_trusted, trusted_rows, write_trusted
-from zonelake.schema import (REFINED_DEPARTMENT_PATH, REFINED_SEX_STATUS_PATH, TRUSTED_PATH)
+from zonelake.schema import (RAW_CASES_PATH, RAW_SNAPSHOTS_PATH, REFINED_DEPARTMENT_PATH,
+                             REFINED_SEX_STATUS_PATH, TRUSTED_PATH)
 from zonelake.session import lake_path, lake_root
 from zonelake.sinks.writers import overwrite_parquet
-from zonelake.sources.files import data_files, file_listing
+from zonelake.sources.files import data_files, file_listing, read_case_csv, read_snapshot_folder
 from zonelake.sources.tables import raw_cases, snapshots
 
 
@@ -135,6 +136,26 @@ def raw_to_refined(spark: SparkSession, raw: DataFrame, snaps: DataFrame, lake:
     return RefinedRun(counts)
 
 
+def raw_to_refined_from_lake(spark: SparkSession, lake: str, snapshots_used: str = "latest",
+                             csv_escape: str | None = '"') -> RefinedRun:
+    """The batch over a lake's raw folders: delivered CSV files under
+    ``raw/casos/`` (named by position) and stamped snapshots under
+    ``raw/rds/municipios/``. ``snapshots_used="all"`` reproduces the historical
+    join against every snapshot."""
+    raw = read_case_csv(spark, f"{lake}/{RAW_CASES_PATH}", escape=csv_escape)
+    snaps = read_snapshot_folder(spark, f"{lake}/{RAW_SNAPSHOTS_PATH}")
+    if snapshots_used == "latest":
+        return raw_to_refined(spark, raw, snaps, lake)
+    trusted_path = f"{lake}/{TRUSTED_PATH}"
+    counts = [("trusted", write_trusted(build_trusted(raw, snaps, snapshots_used), trusted_path))]
+    written = spark.read.parquet(trusted_path)
+    counts.append(("resumen_departamental", overwrite_parquet(
+        summarize_departments(written).orderBy(*department_order()), f"{lake}/{REFINED_DEPARTMENT_PATH}")))
+    counts.append(("sexo_estado", overwrite_parquet(
+        summarize_sex_status(written).orderBy(*sex_status_order()), f"{lake}/{REFINED_SEX_STATUS_PATH}")))
+    return RefinedRun(counts)
+
+
 def run_raw_to_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch over the given tables; one row per dataset with its rows written."""
     lake = lake_root(spark)

@@ -60,6 +60,7 @@ TRUSTED_PATH = "trusted/casos_unificado"
 REFINED_DEPARTMENT_PATH = "refined/resumen_analitico/resumen_departamental"
 REFINED_SEX_STATUS_PATH = "refined/resumen_analitico/sexo_estado"
 RAW_SNAPSHOTS_PATH = "raw/rds/municipios"
+RAW_CASES_PATH = "raw/casos"
 
 # Schema of landed raw case rows, for stream readers that cannot infer one.
 RAW_CASE_DDL = ", ".join([f"{c} string" for c in DELIVERED_FIELDS]
