@@ -148,3 +148,15 @@ def test_strip_header_and_line(spark):
     df = spark.createDataFrame([("\ufeffA,B\r",), ("x,y\r",)], "l string")
     rows = df.select(strip_header(F.col("l")).alias("h"), strip_line(F.col("l")).alias("s")).collect()
     assert rows[0].h == "A,B" and rows[1].s == "x,y"
+
+
+def test_ingest_stamp_and_json_record(spark):
+    import json
+
+    from zonelake.functions.rules import ingest_stamp, json_record
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5), "río", None)],
+                               "t timestamp_ntz, name string, n int")
+    r = df.select(ingest_stamp("t").alias("s"), json_record("name", "n").alias("j")).first()
+    assert r.s == "20240102_030405"
+    assert json.loads(r.j) == {"name": "río", "n": None}

@@ -104,3 +104,14 @@ def monday_of(day: Column | str) -> Column:
     """The Monday on or before a date."""
     d = _col(day)
     return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
+def ingest_stamp(instant: Column | str) -> Column:
+    """A UTC ``timestamp_ntz`` as yyyyMMdd_HHmmss, which sorts in time order as text."""
+    return F.date_format(_col(instant), "yyyyMMdd_HHmmss")
+
+
+def json_record(*columns: str) -> Column:
+    """Each row as one JSON object keyed by column name, NULLs written as null."""
+    fields = [F.col(c) for c in columns] if columns else [F.col("*")]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

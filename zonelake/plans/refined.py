@@ -22,7 +22,7 @@ from zonelake.schema import (RAW_CASES_PATH, RAW_SNAPSHOTS_PATH, REFINED_DEPARTM
                              REFINED_SEX_STATUS_PATH, TRUSTED_PATH)
 from zonelake.session import lake_path, lake_root
 from zonelake.sinks.writers import overwrite_parquet
-from zonelake.sources.files import data_files, file_listing, read_case_csv, read_snapshot_folder
+from zonelake.sources.files import read_case_csv, read_data_files, read_snapshot_folder
 from zonelake.sources.tables import raw_cases, snapshots
 
 
@@ -203,10 +203,10 @@ def export_summary_json(spark: SparkSession, folder: str) -> JsonExport:
     Markers, checksums, notes and zero-byte files are ignored. A folder with no
     data file reports 'no data', which differs from an empty summary (``[]``).
     """
-    paths = [r.path for r in data_files(file_listing(spark, folder)).select("path").collect()]
-    if not paths:
+    summary = read_data_files(spark, folder)
+    if summary is None:
         return JsonExport("no data", 0, None, None)
-    records = fill_missing_means(spark.read.parquet(*paths)).orderBy(*department_order())
+    records = fill_missing_means(summary).orderBy(*department_order())
     doc_row = summary_document(records).first()
     count = records.count()
     return JsonExport("ok", count, doc_row[0] if count else "[]", records)

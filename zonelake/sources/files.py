@@ -52,6 +52,17 @@ def data_files(listing: DataFrame, suffix: str = ".parquet") -> DataFrame:
     return listing.where(F.col("path").endswith(suffix) & (F.col("length") > 0))
 
 
+def read_data_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Read only the non-empty ``.parquet`` files of a folder that may also hold
+    markers, checksums, notes and zero-byte files; None when it has no data file.
+
+    The listing reads no file contents; only the paths of data files (one row
+    per file) reach the driver to build the read.
+    """
+    paths = [r.path for r in data_files(file_listing(spark, folder)).select("path").collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
@@ -65,4 +76,4 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
 
 
 __all__ = ["read_case_csv", "read_parquet_folder", "read_snapshot_folder", "file_listing",
-           "data_files", "read_jdbc_table", "RAW_FIELDS"]
+           "data_files", "read_data_files", "read_jdbc_table", "RAW_FIELDS"]
