@@ -97,7 +97,8 @@ def run_department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_department_summary_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary the original job gives after several ingests (every snapshot joined)."""
+    """The department summary over a trusted build joined against every snapshot, where a
+    matched case counts once per snapshot holding its code."""
     return summarize_departments(trusted_rows(spark, tables_dir, "all")).orderBy(*department_order())
 
 
@@ -140,8 +141,8 @@ def raw_to_refined_from_lake(spark: SparkSession, lake: str, snapshots_used: str
                              csv_escape: str | None = '"') -> RefinedRun:
     """The batch over a lake's raw folders: delivered CSV files under
     ``raw/casos/`` (named by position) and stamped snapshots under
-    ``raw/rds/municipios/``. ``snapshots_used="all"`` reproduces the historical
-    join against every snapshot."""
+    ``raw/rds/municipios/``. ``snapshots_used="all"`` joins against every
+    snapshot instead of the latest one."""
     raw = read_case_csv(spark, f"{lake}/{RAW_CASES_PATH}", escape=csv_escape)
     snaps = read_snapshot_folder(spark, f"{lake}/{RAW_SNAPSHOTS_PATH}")
     if snapshots_used == "latest":

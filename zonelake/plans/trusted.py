@@ -76,7 +76,8 @@ def run_build_trusted_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_build_trusted_cases_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trusted table as the original job built it, against every snapshot."""
+    """The trusted table built against every snapshot ever written (one row per
+    matching snapshot row), overwritten beside the latest-snapshot table."""
     path = lake_path(spark, TRUSTED_PATH + "_todas_las_instantaneas")
     write_trusted(trusted_rows(spark, tables_dir, "all"), path)
     return spark.read.parquet(path)
