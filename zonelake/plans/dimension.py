@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonelake.operators.enrich import latest_snapshot
+from zonelake.operators.enrich import latest_snapshot, latest_stamp
 from zonelake.operators.latest import extreme_row_per_key
 from zonelake.schema import RAW_SNAPSHOTS_PATH, SNAPSHOT_PARTITION
 from zonelake.session import lake_path
@@ -306,3 +306,41 @@ def run_ingest_municipality_snapshot(spark: SparkSession, tables_dir: str) -> Da
     root = lake_path(spark, RAW_SNAPSHOTS_PATH)
     stamp, _ = ingest_snapshot(spark, source_municipalities(spark, tables_dir), root)
     return read_snapshot_folder(spark, root).where(F.col(STAMP) == F.lit(stamp))
+
+
+# ------------------------------------------------------------- population drift
+
+def population_drift(snaps: DataFrame) -> DataFrame:
+    """Per code of the latest snapshot: its population in the first snapshot that
+    held it and in the latest one, the change and the relative change."""
+    rows = one_version_per_code(snaps)
+    latest = latest_stamp(snaps)
+    per_code = rows.groupBy("cod_municipio").agg(
+        F.min(STAMP).alias("primer_stamp"),
+        F.min_by("poblacion_total", F.col(STAMP)).alias("poblacion_inicial"),
+        F.max_by("poblacion_total", F.col(STAMP)).alias("poblacion_actual"),
+        F.max(STAMP).alias("_last"))
+    change = F.col("poblacion_actual") - F.col("poblacion_inicial")
+    return (per_code.where(F.col("_last") == F.lit(latest))
+            .select("cod_municipio", "primer_stamp", "poblacion_inicial", "poblacion_actual",
+                    change.alias("cambio"),
+                    F.when(F.col("poblacion_inicial") > 0, change / F.col("poblacion_inicial"))
+                    .alias("cambio_relativo")))
+
+
+def run_municipality_snapshot_population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return population_drift(snapshots(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): population change per code between its first and the latest snapshot.
+MUNICIPALITY_SNAPSHOT_POPULATION_DRIFT_SQL = f"""
+WITH {_ONE_VERSION_CTE.strip()},
+p AS (SELECT cod_municipio, min(date_ingesta) AS primer_stamp, max(date_ingesta) AS last_stamp,
+             arg_min_null(poblacion_total, date_ingesta) AS poblacion_inicial,
+             arg_max_null(poblacion_total, date_ingesta) AS poblacion_actual
+      FROM v GROUP BY 1)
+SELECT cod_municipio, primer_stamp, poblacion_inicial, poblacion_actual,
+       poblacion_actual - poblacion_inicial AS cambio,
+       CASE WHEN poblacion_inicial > 0 THEN (poblacion_actual - poblacion_inicial) / poblacion_inicial END
+         AS cambio_relativo
+FROM p WHERE last_stamp = (SELECT max(date_ingesta) FROM municipios_snapshots)"""

@@ -392,3 +392,75 @@ c AS (SELECT nombre_departamento, codigo_dane_municipio, nombre_municipio_comple
 SELECT *, CAST(dense_rank() OVER (PARTITION BY nombre_departamento ORDER BY casos DESC) AS INTEGER) AS rango,
        casos / sum(casos) OVER (PARTITION BY nombre_departamento) AS share
 FROM c"""
+
+
+# ------------------------------------------------------------- department incidence
+
+def department_incidence(trusted: DataFrame) -> DataFrame:
+    """Cases per 100,000 inhabitants per department.
+
+    The population of a department is the sum over the distinct municipality
+    versions (code, name, population) its matched rows carry, so a municipality
+    counts once however many cases it has. Unmatched rows count in ``casos``
+    but not in the rate.
+    """
+    matched = F.col("nombre_municipio_complementario").isNotNull() | F.col("poblacion_total").isNotNull()
+    cases = trusted.groupBy(DEPT).agg(F.count(F.lit(1)).alias("casos"),
+                                      count_where(matched).alias("casos_con_municipio"))
+    towns = (trusted.where(matched)
+             .groupBy(DEPT, "codigo_dane_municipio", "nombre_municipio_complementario", "poblacion_total")
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy(F.col(DEPT).alias("_dept")).agg(F.count(F.lit(1)).alias("municipios"),
+                                                       F.sum("poblacion_total").alias("poblacion")))
+    j = cases.join(towns, F.col(DEPT).eqNullSafe(F.col("_dept")), "left")
+    return j.select(
+        DEPT, "casos", "casos_con_municipio",
+        F.coalesce("municipios", F.lit(0)).cast("bigint").alias("municipios"),
+        F.col("poblacion").cast("bigint").alias("poblacion"),
+        F.when(F.col("poblacion") > 0,
+               F.col("casos_con_municipio") * F.lit(100000.0) / F.col("poblacion")).alias("incidencia_100k"))
+
+
+def run_incidence_per_100k_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return department_incidence(trusted_rows(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): incidence per 100k per department.
+INCIDENCE_PER_100K_DEPARTMENT_SQL = f"""{_W},
+m AS (SELECT *, nombre_municipio_complementario IS NOT NULL OR poblacion_total IS NOT NULL AS matched FROM trusted),
+c AS (SELECT nombre_departamento, count(*) AS casos, count(*) FILTER (WHERE matched) AS casos_con_municipio
+      FROM m GROUP BY 1),
+t AS (SELECT nombre_departamento, count(*) AS municipios, sum(poblacion_total) AS poblacion FROM (
+        SELECT DISTINCT nombre_departamento, codigo_dane_municipio, nombre_municipio_complementario, poblacion_total
+        FROM m WHERE matched) GROUP BY 1)
+SELECT c.nombre_departamento, casos, casos_con_municipio, coalesce(municipios, 0) AS municipios,
+       CAST(poblacion AS BIGINT) AS poblacion,
+       CASE WHEN poblacion > 0 THEN casos_con_municipio * 100000.0 / poblacion END AS incidencia_100k
+FROM c LEFT JOIN t ON c.nombre_departamento IS NOT DISTINCT FROM t.nombre_departamento"""
+
+
+# ------------------------------------------------------------- weekly fatality by age band
+
+def weekly_fatality_by_age_band(trusted: DataFrame) -> DataFrame:
+    """Deaths over closed cases per notification week and age band."""
+    t = trusted.where(F.col("fecha_notificacion").isNotNull())
+    out = t.groupBy(monday_of("fecha_notificacion").alias("semana"), age_band("edad").alias("banda")).agg(
+        F.count(F.lit(1)).alias("casos"),
+        count_where(_is(DECEASED)).alias("fallecidos"),
+        count_where(_is(RECOVERED)).alias("recuperados"))
+    closed = F.col("fallecidos") + F.col("recuperados")
+    return out.withColumn("letalidad", F.when(closed != 0, F.col("fallecidos") / closed))
+
+
+def run_weekly_fatality_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_fatality_by_age_band(trusted_rows(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): weekly case fatality per age band.
+WEEKLY_FATALITY_BY_AGE_BAND_SQL = f"""{_W},
+c AS (SELECT CAST(date_trunc('week', fecha_notificacion) AS DATE) AS semana, {_BAND_SQL} AS banda, count(*) AS casos,
+             count(*) FILTER (WHERE recuperado = 'Fallecido') AS fallecidos,
+             count(*) FILTER (WHERE recuperado = 'Recuperado') AS recuperados
+      FROM trusted WHERE fecha_notificacion IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN fallecidos + recuperados <> 0 THEN fallecidos / (fallecidos + recuperados) END AS letalidad
+FROM c"""
