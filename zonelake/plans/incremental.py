@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from zonelake.operators.enrich import join_attributes, latest_snapshot
 from zonelake.plans.trusted import build_trusted_with
-from zonelake.schema import TRUSTED_COLUMNS
+from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_DDL
 from zonelake.session import lake_path, source_tag
 from zonelake.sinks.writers import overwrite_partitions
 from zonelake.sources.tables import raw_cases, snapshots
 
 INCREMENTAL_PATH = "trusted/casos_unificado_incremental"
+LOG_DDL = "archivo string, batch_id int"
+DATA_DDL = TRUSTED_DDL + ", batch_id int"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,11 @@ class IncrementalLoader:
         self.spark = spark
         self.target = target.rstrip("/")
         self.files_per_batch = files_per_batch
+        # Create both datasets empty on first use, so reads never probe for a
+        # missing folder; appending nothing leaves existing batches untouched.
+        for path, ddl in ((self.log_path, LOG_DDL), (self.data_path, DATA_DDL)):
+            (spark.createDataFrame([], ddl).write.mode("append").partitionBy("batch_id")
+             .parquet(path))
 
     @property
     def data_path(self) -> str:
@@ -58,27 +65,16 @@ class IncrementalLoader:
     def log_path(self) -> str:
         return f"{self.target}/commits"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception as exc:  # the log folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(LOG_DDL).parquet(self.log_path)
 
     def pending_files(self, raw: DataFrame) -> DataFrame:
         """Files not yet committed, with their first arrival."""
         files = raw.groupBy("archivo").agg(F.min("llegada").alias("first_arrival"))
-        log = self._log()
-        if log is not None:
-            files = files.join(log.select("archivo"), "archivo", "left_anti")
-        return files
+        return files.join(self._log().select("archivo"), "archivo", "left_anti")
 
     def next_batch_id(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        last = log.agg(F.max("batch_id")).first()[0]
+        last = self._log().agg(F.max("batch_id")).first()[0]
         return 0 if last is None else int(last) + 1
 
     def plan_batches(self, raw: DataFrame) -> DataFrame:
@@ -120,11 +116,8 @@ class IncrementalLoader:
 
     def committed_rows(self) -> DataFrame:
         """Trusted rows of committed batches only."""
-        data = self.spark.read.parquet(self.data_path)
-        log = self._log()
-        if log is None:
-            return data.where(F.lit(False)).select(*TRUSTED_COLUMNS)
-        committed = log.select("batch_id").distinct()
+        data = self.spark.read.schema(DATA_DDL).parquet(self.data_path)
+        committed = self._log().select("batch_id").distinct()
         return data.join(committed, "batch_id", "left_semi").select(*TRUSTED_COLUMNS)
 
 
