@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.schema import DELIVERED_FIELDS, RAW_FIELDS, SNAPSHOT_PARTITION
+from zonelake.schema import DELIVERED_FIELDS, SNAPSHOT_PARTITION
 from zonelake.sources.tables import WidthError
 
 
@@ -76,4 +76,4 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
 
 
 __all__ = ["read_case_csv", "read_parquet_folder", "read_snapshot_folder", "file_listing",
-           "data_files", "read_data_files", "read_jdbc_table", "RAW_FIELDS"]
+           "data_files", "read_data_files", "read_jdbc_table"]
