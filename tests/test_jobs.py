@@ -213,3 +213,17 @@ def test_batch_over_lake_folders(spark, lake):
     got = spark.read.parquet(f"{lake}/{REFINED_DEPARTMENT_PATH}").orderBy(*refined.department_order()).collect()
     assert [(r[0], r[1], None if r[2] is None else round(r[2], 6), round(r[3], 6)) for r in got] == \
         SUMMARY_ALL_SNAPSHOTS
+
+
+def test_export_publishes_document_and_status(spark, lake):
+    folder = f"{lake}/summary"
+    trusted = build_trusted(raw_cases_df(spark), snapshots_df(spark), "latest")
+    refined.summarize_departments(trusted).write.parquet(folder)
+    export = refined.export_summary_json(spark, folder, publish_to=f"{lake}/pub")
+    text = "".join(r.value for r in spark.read.text(f"{lake}/pub/documento").collect())
+    assert json.loads(text) == json.loads(export.document)
+    status = spark.read.json(f"{lake}/pub/estado").first()
+    assert (status.status, status.record_count) == ("ok", 4)
+    os.makedirs(f"{lake}/empty")
+    assert refined.export_summary_json(spark, f"{lake}/empty", publish_to=f"{lake}/pub2").status == "no data"
+    assert spark.read.json(f"{lake}/pub2/estado").first().status == "no data"

@@ -27,6 +27,9 @@ from zonelake.sources.tables import raw_cases, snapshots
 
 
 
+EXPORT_DEPARTMENT_JSON_PATH = "export/resumen_departamental_json"
+
+
 def department_order() -> list:
     """Largest department first, ties by name with NULL first."""
     return [F.desc("total_casos_por_depto"), F.asc_nulls_first("nombre_departamento")]
@@ -198,25 +201,40 @@ def summary_document(records: DataFrame) -> DataFrame:
     return records.agg(F.to_json(ordered, {"ignoreNullFields": "false"}).alias("documento"))
 
 
-def export_summary_json(spark: SparkSession, folder: str) -> JsonExport:
+def export_summary_json(spark: SparkSession, folder: str, publish_to: str | None = None) -> JsonExport:
     """Read every non-empty ``.parquet`` file of a summary folder and publish it.
 
     Markers, checksums, notes and zero-byte files are ignored. A folder with no
     data file reports 'no data', which differs from an empty summary (``[]``).
+    With ``publish_to``, the JSON array document is written there as one text
+    file, straight from the aggregate, and a status record (status and record
+    count) is written beside it as JSON.
     """
     summary = read_data_files(spark, folder)
     if summary is None:
+        if publish_to:
+            _write_status(spark, publish_to, "no data", 0)
         return JsonExport("no data", 0, None, None)
     records = fill_missing_means(summary).orderBy(*department_order())
-    doc_row = summary_document(records).first()
+    document = summary_document(records)
     count = records.count()
+    if publish_to:
+        document.coalesce(1).write.mode("overwrite").text(f"{publish_to}/documento")
+        _write_status(spark, publish_to, "ok", count)
+    doc_row = document.first()
     return JsonExport("ok", count, doc_row[0] if count else "[]", records)
 
 
+def _write_status(spark: SparkSession, publish_to: str, status: str, count: int) -> None:
+    (spark.createDataFrame([(status, count)], "status string, record_count bigint")
+     .coalesce(1).write.mode("overwrite").json(f"{publish_to}/estado"))
+
+
 def run_export_department_summary_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the department summary, then publish it as JSON records."""
     run_department_summary(spark, tables_dir)
-    export = export_summary_json(spark, lake_path(spark, REFINED_DEPARTMENT_PATH))
+    export = export_summary_json(spark, lake_path(spark, REFINED_DEPARTMENT_PATH),
+                                 publish_to=lake_path(spark, EXPORT_DEPARTMENT_JSON_PATH))
     if export.records is None:
         raise FileNotFoundError("no data: the department summary folder holds no data file")
     return export.records
