@@ -50,6 +50,7 @@ def report_delay_distribution(raw: DataFrame) -> DataFrame:
 
 
 def run_report_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per delivery delay (report date to landing date) with the cumulative share."""
     return report_delay_distribution(raw_cases(spark, tables_dir))
 
 
@@ -77,6 +78,7 @@ def late_arrivals(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
 
 
 def run_late_arrivals_by_delivery_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date: rows, dated rows, rows later than a week and their report dates."""
     return late_arrivals(raw_cases(spark, tables_dir))
 
 
@@ -102,6 +104,7 @@ def imported_cases(raw: DataFrame) -> DataFrame:
 
 
 def run_imported_cases_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imported rows, distinct cases and distinct dead cases per origin country."""
     return imported_cases(raw_cases(spark, tables_dir))
 
 
@@ -125,6 +128,7 @@ def symptom_to_diagnosis(raw: DataFrame) -> DataFrame:
 
 
 def run_symptom_to_diagnosis_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread and negatives of symptom-onset-to-diagnosis days per department."""
     return symptom_to_diagnosis(raw_cases(spark, tables_dir))
 
 
@@ -151,6 +155,7 @@ def hospital_share(raw: DataFrame) -> DataFrame:
 
 
 def run_hospital_share_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of cases in hospital or intensive care per age band."""
     return hospital_share(raw_cases(spark, tables_dir))
 
 
@@ -186,6 +191,7 @@ def mean_age_years(raw: DataFrame) -> DataFrame:
 
 
 def run_mean_age_years_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean age per department in years, with months and days converted."""
     return mean_age_years(raw_cases(spark, tables_dir))
 
 
@@ -214,6 +220,7 @@ def distinct_cases_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def run_distinct_cases_approx_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and a HyperLogLog estimate of distinct cases per department."""
     return distinct_cases_approx(raw_cases(spark, tables_dir))
 
 
@@ -231,6 +238,7 @@ def heavy_municipalities(raw: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_approx_top_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality codes holding at least 1% of the coded rows, with their counts."""
     return heavy_municipalities(raw_cases(spark, tables_dir))
 
 
@@ -250,6 +258,7 @@ def top_municipalities(raw: DataFrame, snaps: DataFrame, k: int = 20) -> DataFra
 
 
 def run_top_municipalities_by_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty codes with most raw rows, ranked, with the latest snapshot's name."""
     return top_municipalities(raw_cases(spark, tables_dir), snapshots(spark, tables_dir))
 
 
@@ -282,6 +291,7 @@ def department_summary_latest_status(raw: DataFrame) -> DataFrame:
 
 
 def run_department_summary_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department summary over distinct cases, each at its latest delivery."""
     return department_summary_latest_status(raw_cases(spark, tables_dir))
 
 
@@ -315,6 +325,7 @@ def recovery_days_per_case(raw: DataFrame) -> DataFrame:
 
 
 def run_recovery_days_per_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw row's illness span and the span counted toward the recovery mean."""
     return recovery_days_per_case(raw_cases(spark, tables_dir))
 
 
@@ -344,6 +355,7 @@ def rows_per_file(raw: DataFrame) -> DataFrame:
 
 
 def run_raw_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, lines, cases, arrival range and delivery date per delivered file."""
     return rows_per_file(raw_cases(spark, tables_dir))
 
 
@@ -360,6 +372,7 @@ def dedupe_raw(raw: DataFrame) -> DataFrame:
 
 
 def run_dedupe_raw_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct raw row; lines delivered twice collapse to one."""
     return dedupe_raw(raw_cases(spark, tables_dir))
 
 
@@ -400,6 +413,7 @@ def status_transitions(raw: DataFrame) -> DataFrame:
 
 
 def run_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of outcome changes between consecutive deliveries of a case."""
     return status_transitions(raw_cases(spark, tables_dir))
 
 

@@ -34,6 +34,7 @@ def stamp_of(instant: dt.datetime) -> str:
 # ------------------------------------------------------------- latest snapshot
 
 def run_latest_municipality_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the newest municipality snapshot."""
     return latest_snapshot(snapshots(spark, tables_dir))
 
 
@@ -62,6 +63,7 @@ def snapshot_counts(snaps: DataFrame) -> DataFrame:
 
 
 def run_snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, codes, repeated codes, NULL and total population per snapshot."""
     return snapshot_counts(snapshots(spark, tables_dir))
 
 
@@ -122,6 +124,7 @@ def snapshot_diff(snaps: DataFrame) -> DataFrame:
 
 
 def run_municipality_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes added, removed or changed between consecutive snapshots."""
     return snapshot_diff(snapshots(spark, tables_dir))
 
 
@@ -178,6 +181,7 @@ def scd2_history(snaps: DataFrame) -> DataFrame:
 
 
 def run_municipality_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity ranges per code, one version per unchanged run of snapshots."""
     return scd2_history(snapshots(spark, tables_dir))
 
 
@@ -217,6 +221,7 @@ def duplicate_keys(snaps: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def run_duplicate_municipality_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes held more than once in a snapshot or in the source table."""
     return duplicate_keys(snapshots(spark, tables_dir), source_municipalities(spark, tables_dir))
 
 
@@ -329,6 +334,7 @@ def population_drift(snaps: DataFrame) -> DataFrame:
 
 
 def run_municipality_snapshot_population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population of each current code in its first snapshot and now."""
     return population_drift(snapshots(spark, tables_dir))
 
 

@@ -38,6 +38,7 @@ def daily_cases(trusted: DataFrame) -> DataFrame:
 
 
 def run_daily_cases_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases, deaths and recoveries per department and notification date."""
     return daily_cases(trusted_rows(spark, tables_dir))
 
 
@@ -64,6 +65,7 @@ def cumulative_cases(trusted: DataFrame) -> DataFrame:
 
 
 def run_cumulative_cases_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals of cases and deaths per department over notification dates."""
     return cumulative_cases(trusted_rows(spark, tables_dir))
 
 
@@ -91,6 +93,7 @@ def rolling_7day_cases(trusted: DataFrame) -> DataFrame:
 
 
 def run_rolling_7day_cases_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day trailing sum and mean of cases per department, every calendar day."""
     return rolling_7day_cases(trusted_rows(spark, tables_dir))
 
 
@@ -123,6 +126,7 @@ def weekly_growth(trusted: DataFrame) -> DataFrame:
 
 
 def run_weekly_growth_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cases per department with growth against the week before."""
     return weekly_growth(trusted_rows(spark, tables_dir))
 
 
@@ -156,6 +160,7 @@ def peak_day(trusted: DataFrame) -> DataFrame:
 
 
 def run_peak_day_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notification day with most cases per department, with totals."""
     return peak_day(trusted_rows(spark, tables_dir))
 
 
@@ -182,6 +187,7 @@ def daily_deaths(trusted: DataFrame) -> DataFrame:
 
 
 def run_daily_deaths_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per department by parsed date of death, with mean age."""
     return daily_deaths(trusted_rows(spark, tables_dir))
 
 
@@ -207,6 +213,7 @@ def incidence_per_100k(trusted: DataFrame) -> DataFrame:
 
 
 def run_incidence_per_100k_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths per 100,000 inhabitants per matched municipality."""
     return incidence_per_100k(trusted_rows(spark, tables_dir))
 
 
@@ -233,6 +240,7 @@ def case_fatality(trusted: DataFrame) -> DataFrame:
 
 
 def run_case_fatality_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths over closed cases per department, with outcome counts."""
     return case_fatality(trusted_rows(spark, tables_dir))
 
 
@@ -262,6 +270,7 @@ def age_band_outcomes(trusted: DataFrame) -> DataFrame:
 
 
 def run_age_band_outcome_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per ten-year age band and outcome, with the outcome's share of the band."""
     return age_band_outcomes(trusted_rows(spark, tables_dir))
 
 
@@ -288,6 +297,7 @@ def sex_status_pivot(trusted: DataFrame) -> DataFrame:
 
 
 def run_sex_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per sex with one column per severity value."""
     return sex_status_pivot(trusted_rows(spark, tables_dir))
 
 
@@ -318,6 +328,7 @@ def department_month_rollup(trusted: DataFrame) -> DataFrame:
 
 
 def run_department_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths per department and month, with subtotals and a total."""
     return department_month_rollup(trusted_rows(spark, tables_dir))
 
 
@@ -339,6 +350,7 @@ def recovery_days_median(trusted: DataFrame) -> DataFrame:
 
 
 def run_recovery_days_median_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median, minimum and maximum recovery days per department."""
     return recovery_days_median(trusted_rows(spark, tables_dir))
 
 
@@ -364,6 +376,7 @@ def recovery_days_quantiles(trusted: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def run_recovery_days_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of recovery days per department."""
     return recovery_days_quantiles(trusted_rows(spark, tables_dir))
 
 
@@ -382,6 +395,7 @@ def municipality_rank(trusted: DataFrame) -> DataFrame:
 
 
 def run_municipality_rank_within_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched municipalities ranked by cases within their department."""
     return municipality_rank(trusted_rows(spark, tables_dir))
 
 
@@ -422,6 +436,7 @@ def department_incidence(trusted: DataFrame) -> DataFrame:
 
 
 def run_incidence_per_100k_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched cases per 100,000 inhabitants per department."""
     return department_incidence(trusted_rows(spark, tables_dir))
 
 
@@ -453,6 +468,7 @@ def weekly_fatality_by_age_band(trusted: DataFrame) -> DataFrame:
 
 
 def run_weekly_fatality_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths over closed cases per notification week and age band."""
     return weekly_fatality_by_age_band(trusted_rows(spark, tables_dir))
 
 

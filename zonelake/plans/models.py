@@ -187,6 +187,7 @@ def municipality_profiles(trusted: DataFrame, k: int = 4, seed: int = 7) -> Data
 
 
 def run_municipality_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KMeans clusters of matched municipalities by epidemic profile."""
     return municipality_profiles(trusted_rows(spark, tables_dir))
 
 
@@ -259,4 +260,5 @@ def growth_curves(trusted: DataFrame) -> DataFrame:
 
 
 def run_growth_curve_fit_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic growth rate, midpoint and final size per department and wave."""
     return growth_curves(trusted_rows(spark, tables_dir))

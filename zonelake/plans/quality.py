@@ -36,6 +36,7 @@ def department_name_audit(raw: DataFrame) -> DataFrame:
 
 
 def run_normalize_department_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw department spelling with its trusted name and rows."""
     return department_name_audit(raw_cases(spark, tables_dir))
 
 
@@ -52,6 +53,7 @@ def age_audit(raw: DataFrame) -> DataFrame:
 
 
 def run_parse_case_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw age text with the int it parses to and its rows."""
     return age_audit(raw_cases(spark, tables_dir))
 
 
@@ -68,6 +70,7 @@ def date_audit(raw: DataFrame, columns: list[str] = CASE_DATE_FIELDS) -> DataFra
 
 
 def run_parse_case_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each date text per date column with the date it parses to and its rows."""
     return date_audit(raw_cases(spark, tables_dir))
 
 
@@ -104,6 +107,7 @@ def key_match(raw: DataFrame, snaps: DataFrame) -> DataFrame:
 
 
 def run_municipality_key_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per municipality match outcome against the latest snapshot."""
     return key_match(raw_cases(spark, tables_dir), snapshots(spark, tables_dir))
 
 
@@ -142,6 +146,7 @@ def unmatched_codes(raw: DataFrame, snaps: DataFrame) -> DataFrame:
 
 
 def run_unmatched_municipality_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw codes matching no latest-snapshot code, with a suggested repair."""
     return unmatched_codes(raw_cases(spark, tables_dir), snapshots(spark, tables_dir))
 
 
@@ -206,6 +211,7 @@ def name_variants(raw: DataFrame) -> DataFrame:
 
 
 def run_department_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted department names that still split one department."""
     return name_variants(raw_cases(spark, tables_dir))
 
 
@@ -271,6 +277,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def run_case_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and longest text per raw column."""
     return column_profile(raw_cases(spark, tables_dir))
 
 
@@ -293,4 +300,5 @@ def preview_row(raw: DataFrame) -> DataFrame:
 
 
 def run_raw_preview_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw row as (position, column, value) pairs."""
     return preview_row(raw_cases(spark, tables_dir))

@@ -43,6 +43,7 @@ def header_probe(lines: DataFrame) -> DataFrame:
 
 
 def run_raw_schema_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered file's header labels by position, with the header width."""
     return header_probe(csv_lines(spark, tables_dir))
 
 
@@ -83,6 +84,7 @@ def width_report(lines: DataFrame) -> DataFrame:
 
 
 def run_validate_csv_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: header width, status and short or long data lines."""
     return width_report(csv_lines(spark, tables_dir))
 
 
@@ -106,6 +108,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_parse_case_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw case rows parsed from the lines of files of an accepted width."""
     return parse_lines(csv_lines(spark, tables_dir))
 
 
@@ -117,4 +120,5 @@ def union_deliveries(raw: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def run_union_case_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows and rows parsed from CSV lines in one table, matched by name."""
     return union_deliveries(raw_cases(spark, tables_dir), parse_lines(csv_lines(spark, tables_dir)))
