@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonelake.functions.duckdb_rules import date_sql, dept_sql, int_sql
 from zonelake.functions.rules import (age_band, code_text, count_where, counted_recovery_days,
                                       day_span, department_name, lenient_date, lenient_int)
-from zonelake.operators.enrich import latest_snapshot
+from zonelake.operators.enrich import BROADCAST_MAX_ROWS, latest_snapshot
 from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.plans.refined import department_order, summarize_departments
 from zonelake.schema import DECEASED
@@ -366,9 +366,25 @@ SELECT archivo, count(*) AS rows, count(DISTINCT fila) AS distinct_lines, count(
 FROM casos_raw GROUP BY 1"""
 
 
-def dedupe_raw(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row (all columns equal, NULL equal to NULL)."""
-    return raw.dropDuplicates()
+def dedupe_raw(raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """One row per distinct raw row (all columns equal, NULL equal to NULL).
+
+    Rows with different (archivo, fila) can never be copies, so only the keys
+    are shuffled to find those held by more than one row. Rows with a unique
+    key pass through without moving; only rows with a repeated key are
+    shuffled whole and deduplicated. The repeated keys are broadcast when their
+    count is within the bound.
+    """
+    keys = ["archivo", "fila"]
+    repeated = (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in keys]))
+    repeated = repeated.checkpoint()
+    if repeated.count() <= max_broadcast_rows:
+        repeated = F.broadcast(repeated)
+    on = F.col("archivo").eqNullSafe(F.col("_archivo")) & F.col("fila").eqNullSafe(F.col("_fila"))
+    single = raw.join(repeated, on, "left_anti")
+    copies = raw.join(repeated, on, "left_semi").dropDuplicates()
+    return single.unionByName(copies)
 
 
 def run_dedupe_raw_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
