@@ -408,9 +408,12 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     found on a summary with one row per (case, day).
     """
     key = F.struct("llegada", "archivo", "fila")
+    # One shuffle by (case, day) serves both the copy removal and the window.
     hist = (raw.where(F.col("id_caso").isNotNull())
-            .select("id_caso", "llegada", "archivo", "fila", "recuperado").dropDuplicates()
-            .withColumn("_day", landing_date(F.col("llegada"))))
+            .select("id_caso", "llegada", "archivo", "fila", "recuperado")
+            .withColumn("_day", landing_date(F.col("llegada")))
+            .repartition("id_caso", "_day")
+            .dropDuplicates())
     w = Window.partitionBy("id_caso", "_day").orderBy("llegada", "archivo", "fila")
     steps = hist.select("id_caso", "_day", F.lag("recuperado").over(w).alias("from_status"),
                         F.col("recuperado").alias("to_status"), F.row_number().over(w).alias("_i"))
