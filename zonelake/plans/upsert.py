@@ -48,7 +48,10 @@ FROM l"""
 def current_version_rows(raw: DataFrame) -> DataFrame:
     """A delivery reduced to its newest row per case id, cleaned; keeps ``fila``
     for tie-breaking against later deliveries."""
-    latest = latest_delivery_per_case(raw)
+    latest = latest_delivery_per_case(raw.select(
+        KEY, "llegada", "archivo", "fila", "codigo_dane_municipio", "fecha_notificacion",
+        "nombre_departamento", "edad", "recuperado", "estado", "sexo", "fecha_diagnostico",
+        "fecha_recuperacion", "fecha_muerte"))
     return latest.select(
         KEY, "llegada", "archivo", "fila",
         code_text("codigo_dane_municipio").alias("codigo_dane_municipio"),
