@@ -16,7 +16,7 @@ from zonelake.plans.trusted import build_trusted
 from zonelake.schema import REFINED_DEPARTMENT_PATH
 from zonelake.sinks.catalog import register_refined_tables, top_departments
 from zonelake.sinks.writers import write_json_lines
-from zonelake.sources.tables import raw_cases, snapshots
+from zonelake.sources.tables import raw_cases, snapshots, source_municipalities
 
 
 @pytest.fixture()
@@ -227,3 +227,13 @@ def test_export_publishes_document_and_status(spark, lake):
     os.makedirs(f"{lake}/empty")
     assert refined.export_summary_json(spark, f"{lake}/empty", publish_to=f"{lake}/pub2").status == "no data"
     assert spark.read.json(f"{lake}/pub2/estado").first().status == "no data"
+
+
+def test_dimension_merge_twice_changes_nothing(spark, tables):
+    from zonelake.operators.enrich import latest_snapshot
+
+    source = source_municipalities(spark, tables)
+    once = dimension.merge_dimension(latest_snapshot(snapshots(spark, tables)), source).checkpoint()
+    twice = dimension.merge_dimension(once, source)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    assert once.count() == once.select("cod_municipio").distinct().count()
