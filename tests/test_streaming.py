@@ -76,3 +76,35 @@ def test_first_seen_stream_emits_each_case_once(spark, folders):
     got = streams.first_seen_rows(spark, sink)
     assert as_set(got) == as_set(first_delivery_per_case(union(parts)).select(*got.columns))
     assert got.where("recuperado = 'Activo' AND archivo LIKE '%b.csv'").count() == 0
+
+
+def test_report_day_counts_drop_rows_after_their_day_closed(spark, folders):
+    import datetime as dt
+
+    from zonelake.schema import RAW_CASE_COLUMNS, RAW_CASE_DDL
+
+    def rows(items):
+        out = []
+        for i, (report_day, arrival) in enumerate(items):
+            v = dict.fromkeys(RAW_CASE_COLUMNS)
+            v.update(id_caso=str(i), fecha_reporte_web=report_day, nombre_departamento="NORTE",
+                     columna_extra_date="2024-01-01", archivo="raw/casos/x.csv", fila=i + 2,
+                     llegada=arrival)
+            out.append(tuple(v[c] for c in RAW_CASE_COLUMNS))
+        return spark.createDataFrame(out, RAW_CASE_DDL)
+
+    t = dt.datetime(2024, 3, 1)
+    # Made-up deliveries, one micro-batch each: two rows for Jan 1 and one for
+    # Jan 20 (the watermark moves to Jan 6, closing Jan 1); a row for Feb 10;
+    # then a late row for Jan 1, which arrives after its day closed.
+    parts = [rows([("2024-01-01", t), ("2024-01-01", t), ("2024-01-20", t)]),
+             rows([("2024-02-10", t)]),
+             rows([("2024-01-01", t)])]
+    landing, sink, checkpoint = folders
+    for i in range(3):
+        land(parts, landing, [i])
+        streams.report_day_counts_stream(streams.raw_case_stream(spark, landing), sink, checkpoint,
+                                         lateness="14 days").awaitTermination()
+    got = {(r.nombre_departamento, str(r.dia)): r.casos for r in spark.read.parquet(sink).collect()}
+    assert got[("norte", "2024-01-01")] == 2
+    assert ("norte", "2024-02-10") not in got

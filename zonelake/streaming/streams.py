@@ -130,7 +130,8 @@ def report_day_counts_stream(raw_stream: DataFrame, sink: str, checkpoint: str,
 
     Event time is the parsed web report date. A day closes when the watermark
     (the latest report date seen minus ``lateness``) passes its end; rows whose
-    report day is already closed when they arrive are dropped.
+    report day is already closed when they arrive are dropped. A row arriving
+    in the same micro-batch that closes its day still counts.
     """
     events = (raw_stream
               .select(department_name("nombre_departamento").alias("nombre_departamento"),
