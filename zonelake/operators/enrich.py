@@ -37,6 +37,16 @@ def latest_snapshot(snaps: DataFrame, stamp_col: str = SNAPSHOT_PARTITION) -> Da
     return snaps.where(F.col(stamp_col) == F.lit(stamp))
 
 
+def latest_snapshot_sized(snaps: DataFrame, stamp_col: str = SNAPSHOT_PARTITION) -> tuple[DataFrame, int]:
+    """The newest snapshot and its row count, found with one small aggregate
+    over the per-stamp counts (the count serves the broadcast check)."""
+    per_stamp = snaps.groupBy(F.col(stamp_col).cast("string").alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_stamp.agg(F.max("_s").alias("s"), F.max_by("_n", "_s").alias("n")).first()
+    if row["s"] is None:
+        return snaps.where(F.lit(False)), 0
+    return snaps.where(F.col(stamp_col) == F.lit(row["s"])), int(row["n"])
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only when its row count is within ``max_rows``."""
     return F.broadcast(dim) if dim.count() <= max_rows else dim
@@ -51,13 +61,18 @@ def municipality_attributes(snaps: DataFrame) -> DataFrame:
     )
 
 
-def join_attributes(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_attributes(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    known_rows: int | None = None) -> DataFrame:
     """The dimension's join key and attributes, marked for broadcast when small.
 
+    ``known_rows`` skips the count when the caller already knows the size.
     Prepare it once and reuse it with ``enrich_with`` when the same dimension
     enriches many batches.
     """
-    return broadcast_if_small(municipality_attributes(dim), max_rows)
+    attrs = municipality_attributes(dim)
+    if known_rows is None:
+        return broadcast_if_small(attrs, max_rows)
+    return F.broadcast(attrs) if known_rows <= max_rows else attrs
 
 
 def enrich_with(cases: DataFrame, attrs: DataFrame, case_key: str = "codigo_dane_municipio") -> DataFrame:

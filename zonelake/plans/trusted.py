@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.functions.duckdb_rules import TRUSTED_ALL_SNAPSHOTS_CTE, TRUSTED_LATEST_CTE
 from zonelake.functions.rules import code_text, department_name, lenient_date, lenient_int
-from zonelake.operators.enrich import enrich_with, latest_snapshot, left_enrich
+from zonelake.operators.enrich import enrich_with, join_attributes, latest_snapshot_sized
 from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_PATH
 from zonelake.session import lake_path
 from zonelake.sinks.writers import overwrite_parquet
@@ -44,12 +44,12 @@ def build_trusted(raw: DataFrame, snaps: DataFrame, snapshots_used: str = "lates
     appears once per snapshot holding its code.
     """
     if snapshots_used == "latest":
-        dim = latest_snapshot(snaps)
+        dim, rows = latest_snapshot_sized(snaps)
     elif snapshots_used == "all":
-        dim = snaps
+        dim, rows = snaps, snaps.count()
     else:
         raise ValueError(f"snapshots_used must be 'latest' or 'all', not {snapshots_used!r}")
-    return left_enrich(clean_cases(raw), dim).select(*TRUSTED_COLUMNS)
+    return build_trusted_with(raw, join_attributes(dim, known_rows=rows))
 
 
 def build_trusted_with(raw: DataFrame, attrs: DataFrame) -> DataFrame:
