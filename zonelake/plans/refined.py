@@ -123,13 +123,15 @@ class RefinedRun:
         return spark.createDataFrame(self.counts, "dataset string, row_count bigint")
 
 
-def raw_to_refined(spark: SparkSession, raw: DataFrame, snaps: DataFrame, lake: str) -> RefinedRun:
+def raw_to_refined(spark: SparkSession, raw: DataFrame, snaps: DataFrame, lake: str,
+                   snapshots_used: str = "latest") -> RefinedRun:
     """Run the batch in order: trusted table, then both summaries from the
     trusted table written in this run. The first failing step raises and the
     later steps do not run. Every dataset is overwritten, so a rerun on the same
-    input leaves the same tables."""
+    input leaves the same tables. ``snapshots_used="all"`` joins against every
+    snapshot instead of the latest one."""
     trusted_path = f"{lake}/{TRUSTED_PATH}"
-    counts = [("trusted", write_trusted(build_trusted(raw, snaps, "latest"), trusted_path))]
+    counts = [("trusted", write_trusted(build_trusted(raw, snaps, snapshots_used), trusted_path))]
     written = spark.read.parquet(trusted_path)
     counts.append(("resumen_departamental", overwrite_parquet(
         summarize_departments(written).orderBy(*department_order()),
@@ -144,20 +146,10 @@ def raw_to_refined_from_lake(spark: SparkSession, lake: str, snapshots_used: str
                              csv_escape: str | None = '"') -> RefinedRun:
     """The batch over a lake's raw folders: delivered CSV files under
     ``raw/casos/`` (named by position) and stamped snapshots under
-    ``raw/rds/municipios/``. ``snapshots_used="all"`` joins against every
-    snapshot instead of the latest one."""
+    ``raw/rds/municipios/``."""
     raw = read_case_csv(spark, f"{lake}/{RAW_CASES_PATH}", escape=csv_escape)
     snaps = read_snapshot_folder(spark, f"{lake}/{RAW_SNAPSHOTS_PATH}")
-    if snapshots_used == "latest":
-        return raw_to_refined(spark, raw, snaps, lake)
-    trusted_path = f"{lake}/{TRUSTED_PATH}"
-    counts = [("trusted", write_trusted(build_trusted(raw, snaps, snapshots_used), trusted_path))]
-    written = spark.read.parquet(trusted_path)
-    counts.append(("resumen_departamental", overwrite_parquet(
-        summarize_departments(written).orderBy(*department_order()), f"{lake}/{REFINED_DEPARTMENT_PATH}")))
-    counts.append(("sexo_estado", overwrite_parquet(
-        summarize_sex_status(written).orderBy(*sex_status_order()), f"{lake}/{REFINED_SEX_STATUS_PATH}")))
-    return RefinedRun(counts)
+    return raw_to_refined(spark, raw, snaps, lake, snapshots_used)
 
 
 def run_raw_to_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
