@@ -33,10 +33,7 @@ def raw_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "casos_raw")
     extra = [DELIVERED_FIELDS[-1]] + LANDING_COLUMNS
     delivered = [c for c in df.columns if c not in extra]
-    if len(delivered) != len(RAW_FIELDS):
-        raise WidthError(f"expected {len(RAW_FIELDS)} delivered fields, found {len(delivered)}")
-    return df.select(*[df[old].alias(new) for old, new in zip(delivered, RAW_FIELDS)],
-                     *[df[c] for c in extra])
+    return name_by_position(df.select(*delivered, *extra), RAW_FIELDS + extra)
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
