@@ -12,17 +12,17 @@ from the same files (the choice is deterministic) and dynamic partition
 overwrite replaces its rows, so nothing is lost or doubled. A committed file
 is never chosen again.
 
-Choosing batches never collects file names to the driver: pending files are
-ranked by first arrival with a window over the file list (one row per file),
-numbered into batches once per run, and each batch's names are broadcast into
-a semi-join with the raw rows.
+Choosing batches never collects file names to the driver or sorts the file
+list in one task: pending files are bucketed into batches by arrival-time
+quantiles once per run, and each batch's names are broadcast into a semi-join
+with the raw rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.operators.enrich import join_attributes, latest_snapshot
@@ -80,35 +80,46 @@ class IncrementalLoader:
     def plan_batches(self, raw: DataFrame) -> DataFrame:
         """Pending files numbered into batches (0, 1, ...) by first arrival.
 
-        One row per file, ranked once per run and checkpointed, so choosing a
-        batch does not rescan the raw table.
+        Batch boundaries are arrival-time quantiles of the pending files (a
+        mergeable sketch, about ``files_per_batch`` files per batch), so a
+        file's batch is a per-row expression: no task ever sorts the whole file
+        list. Files with equal first arrival share a batch, and batches follow
+        arrival order. The plan is checkpointed once per run.
         """
-        w = Window.partitionBy(F.lit(1)).orderBy("first_arrival", "archivo")
-        offset = F.floor((F.row_number().over(w) - 1) / F.lit(self.files_per_batch)).cast("int")
-        return self.pending_files(raw).select("archivo", offset.alias("_batch")).checkpoint()
+        files = self.pending_files(raw).select(
+            "archivo", F.unix_micros("first_arrival").alias("_t")).checkpoint()
+        n_files = files.count()
+        n_batches = max(1, -(-n_files // self.files_per_batch))
+        edges: list[int] = []
+        if n_batches > 1:
+            qs = [i / n_batches for i in range(1, n_batches)]
+            found = files.agg(F.percentile_approx("_t", qs, 10000)).first()[0] or []
+            edges = sorted(set(found))
+        bounds = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<bigint>")
+        batch = F.size(F.filter(bounds, lambda e: e < F.col("_t")))
+        return files.select("archivo", batch.cast("int").alias("_batch")).checkpoint()
 
     def run_all(self, raw: DataFrame, snaps: DataFrame,
                 max_batches: int | None = None) -> list[BatchResult]:
         """Load pending files batch by batch until all are committed (or
         ``max_batches`` ran). Each batch writes its rows, then commits its files."""
         plan = self.plan_batches(raw)
-        stats = plan.agg(F.count(F.lit(1)).alias("files"), F.max("_batch").alias("last")).first()
-        if not stats["files"]:
+        sizes = {r["_batch"]: r["n"] for r in plan.groupBy("_batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not sizes:
             return []
         attrs = join_attributes(latest_snapshot(snaps))
         first_id = self.next_batch_id()
         done: list[BatchResult] = []
-        for k in range(int(stats["last"]) + 1):
+        for k in sorted(sizes):
             if max_batches is not None and len(done) >= max_batches:
                 break
-            # At most files_per_batch names: a bounded broadcast.
+            # About files_per_batch names: a bounded broadcast.
             files = F.broadcast(plan.where(F.col("_batch") == k).select("archivo"))
-            batch_id = first_id + k
+            batch_id = first_id + len(done)
             rows = build_trusted_with(raw.join(files, "archivo", "left_semi"), attrs)
             written = self._overwrite_batch(rows, self.data_path, batch_id)
             self._overwrite_batch(files, self.log_path, batch_id)
-            n_files = min(self.files_per_batch, int(stats["files"]) - k * self.files_per_batch)
-            done.append(BatchResult(batch_id, n_files, written))
+            done.append(BatchResult(batch_id, int(sizes[k]), written))
         return done
 
     def _overwrite_batch(self, df: DataFrame, path: str, batch_id: int) -> int:
