@@ -47,10 +47,14 @@ class BatchResult:
 class IncrementalLoader:
     """Loads raw delivery files into a trusted table, committing per batch."""
 
-    def __init__(self, spark: SparkSession, target: str, files_per_batch: int = 500):
+    def __init__(self, spark: SparkSession, target: str, files_per_batch: int = 500,
+                 batches: int | None = None):
+        """``files_per_batch`` sizes each batch; ``batches`` instead splits each
+        run's pending files into that many batches."""
         self.spark = spark
         self.target = target.rstrip("/")
         self.files_per_batch = files_per_batch
+        self.batches = batches
         # Create both datasets empty on first use, so reads never probe for a
         # missing folder; appending nothing leaves existing batches untouched.
         for path, ddl in ((self.log_path, LOG_DDL), (self.data_path, DATA_DDL)):
@@ -89,7 +93,7 @@ class IncrementalLoader:
         files = self.pending_files(raw).select(
             "archivo", F.unix_micros("first_arrival").alias("_t")).checkpoint()
         n_files = files.count()
-        n_batches = max(1, -(-n_files // self.files_per_batch))
+        n_batches = self.batches or max(1, -(-n_files // self.files_per_batch))
         edges: list[int] = []
         if n_batches > 1:
             qs = [i / n_batches for i in range(1, n_batches)]
@@ -136,8 +140,7 @@ def run_build_trusted_incremental(spark: SparkSession, tables_dir: str) -> DataF
     """Load every delivery file in about eight committed batches; return the table."""
     raw = raw_cases(spark, tables_dir)
     snaps = snapshots(spark, tables_dir)
-    n_files = raw.select("archivo").distinct().count()
     loader = IncrementalLoader(spark, lake_path(spark, f"{INCREMENTAL_PATH}/{source_tag(tables_dir)}"),
-                               files_per_batch=max(1, -(-n_files // 8)))
+                               batches=8)
     loader.run_all(raw, snaps)
     return loader.committed_rows()
