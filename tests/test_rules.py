@@ -40,7 +40,8 @@ def py_int(text):
 
 DATES = ["2020-03-01", "2020-03-01 00:00:00", " 2020-3-1 ", "2020", "2020-03", "2020-02-30",
          "6/3/2020 0:00:00", "sin dato", "\t2021-06-16\t", "2021-06-16T08:00", "2020-03 x",
-         "2020-02-29", "2021-02-29", "", None]
+         "2020-02-29", "2021-02-29", "", "+2020-01-01", "20200-01-01", "2020-03-01 08:00\nnota",
+         "2020 x", None]
 AGES = [" 42 ", "42.9", "-0.5", "1e2", "40,5", "", "n/a", "99999999999", "-1", "+7", "2147483647",
         "2147483648", "-2147483648", "\t12\t", "0", None]
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 def date_sql(col: str) -> str:
     """Lenient text-to-date rule (yyyy, yyyy-M, yyyy-M-d, optional time part)."""
     s = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-    full = "^(\\d{4})-(\\d{1,2})-(\\d{1,2})([ T].*)?$"
+    full = "(?s)^(\\d{4})-(\\d{1,2})-(\\d{1,2})([ T].*)?$"
     month = "^(\\d{4})-(\\d{1,2})$"
     year = "^(\\d{4})$"
     return (

@@ -18,6 +18,8 @@ from zonelake.schema import RECOVERED
 
 # An integer with optional sign and a dropped decimal fraction, outer white space allowed.
 _LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+# A date as text: four-digit year, then optional month and day, a time part only after a full date.
+_DATE_SHAPE = r"(?s)^\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*$"
 # The text a municipality code becomes after cleaning: digits only.
 _DIGITS = r"^\d+$"
 
@@ -31,9 +33,11 @@ def lenient_date(c: Column | str) -> Column:
 
     A full date may be followed by a space or ``T`` and any text (a time part);
     outer white space is ignored. Anything else, or an impossible date, is NULL.
-    This is Spark's own string-to-date cast in its non-failing form.
+    The shape check keeps years to four digits without a sign; the rest is
+    Spark's own string-to-date cast in its non-failing form.
     """
-    return F.try_to_date(_col(c))
+    text = _col(c)
+    return F.when(text.rlike(_DATE_SHAPE), F.try_to_date(text))
 
 
 def lenient_int(c: Column | str) -> Column:
