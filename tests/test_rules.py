@@ -161,3 +161,9 @@ def test_ingest_stamp_and_json_record(spark):
     r = df.select(ingest_stamp("t").alias("s"), json_record("name", "n").alias("j")).first()
     assert r.s == "20240102_030405"
     assert json.loads(r.j) == {"name": "río", "n": None}
+
+
+def test_lenient_date_extra_formats(spark):
+    df = spark.createDataFrame([("6/3/2020 0:00:00",), ("2020-03-01",), ("sin dato",)], "s string")
+    got = [r.d for r in df.select(lenient_date("s", ("d/M/yyyy H:mm:ss",)).alias("d")).collect()]
+    assert got == [dt.date(2020, 3, 6), dt.date(2020, 3, 1), None]

@@ -28,16 +28,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_date(c: Column | str) -> Column:
+def lenient_date(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
     """Text to date: ``yyyy``, ``yyyy-M`` or ``yyyy-M-d`` (missing parts 1).
 
     A full date may be followed by a space or ``T`` and any text (a time part);
     outer white space is ignored. Anything else, or an impossible date, is NULL.
     The shape check keeps years to four digits without a sign; the rest is
     Spark's own string-to-date cast in its non-failing form.
+
+    ``formats`` adds datetime patterns tried in order when the rule gives NULL,
+    for a feed known to use another layout (for example ``"d/M/yyyy H:mm:ss"``).
+    The trusted rules use none.
     """
     text = _col(c)
-    return F.when(text.rlike(_DATE_SHAPE), F.try_to_date(text))
+    parsed = F.when(text.rlike(_DATE_SHAPE), F.try_to_date(text))
+    if not formats:
+        return parsed
+    trimmed = F.trim(text)
+    return F.coalesce(parsed, *[F.try_to_date(trimmed, fmt) for fmt in formats])
 
 
 def lenient_int(c: Column | str) -> Column:
