@@ -25,3 +25,16 @@ def test_every_module_imports_alone():
     done = subprocess.run([sys.executable, "-c", code], cwd=root, env=env, capture_output=True, text=True,
                           timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_lake_root_follows_the_setting(spark):
+    from zonelake.session import LAKE_ROOT_CONF, lake_path, lake_root, source_tag, work_dir
+
+    assert lake_root(spark).startswith(work_dir(spark))
+    spark.conf.set(LAKE_ROOT_CONF, "/tmp/made-up-lake/")
+    try:
+        assert lake_root(spark) == "/tmp/made-up-lake"
+        assert lake_path(spark, "/refined/x/") == "/tmp/made-up-lake/refined/x"
+    finally:
+        spark.conf.unset(LAKE_ROOT_CONF)
+    assert source_tag("/data/tables/") == source_tag("/data/tables") != source_tag("/data/other")
