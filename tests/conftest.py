@@ -23,6 +23,7 @@ def spark() -> SparkSession:
                .appName("zonelake-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="zonelake-warehouse-"))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
