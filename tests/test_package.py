@@ -38,3 +38,15 @@ def test_lake_root_follows_the_setting(spark):
     finally:
         spark.conf.unset(LAKE_ROOT_CONF)
     assert source_tag("/data/tables/") == source_tag("/data/tables") != source_tag("/data/other")
+
+
+def test_command_line_lists_every_job(capsys):
+    from zonelake.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"department_summary", "raw_to_refined", "build_trusted_incremental",
+            "parse_case_csv_lines", "outcome_classifier"} <= set(registry)
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(registry)
+    assert all(": " in line and line.split(": ", 1)[1] for line in listed)
