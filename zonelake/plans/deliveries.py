@@ -237,6 +237,13 @@ def heavy_municipalities(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("casos_aprox") >= F.lit(total * share))
 
 
+# Reference SQL (DuckDB): codes holding at least 1% of the coded rows (exact counts).
+APPROX_TOP_MUNICIPALITIES_SQL = """
+WITH c AS (SELECT codigo_dane_municipio, count(*) AS casos_aprox FROM casos_raw
+           WHERE codigo_dane_municipio IS NOT NULL GROUP BY 1)
+SELECT * FROM c WHERE casos_aprox >= (SELECT CAST(sum(casos_aprox) AS DOUBLE) FROM c) * 0.01::DOUBLE"""
+
+
 def run_approx_top_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality codes holding at least 1% of the coded rows, with their counts."""
     return heavy_municipalities(raw_cases(spark, tables_dir))
