@@ -8,8 +8,9 @@ the full sets.
 
 Documents with equal sets count as one from the start. A band's bucket links its
 members to hubs instead of pairing all of them, so the work grows with the
-bucket and not with its square. While new links appear, buckets that still hold
-several groups try other hubs.
+bucket and not with its square. Buckets that still hold several groups then try
+other hubs. A link is missed only if both its documents differ too much from
+every hub that they meet in any band.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ MINIMA = BANDS * BAND_ROWS
 CHANCE = 1 / 16
 #: Candidates with an estimate this far below the threshold are dropped (over five standard errors).
 MARGIN = 0.22
+#: Further hubs that a bucket with several groups tries.
+HUB_TURNS = 2
 #: Most document ids that are sent to every executor.
 MAX_SENT_IDS = 1_000_000
 
@@ -147,6 +150,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
             .where(100 * F.col("n") >= similarity * (F.col("both") - F.col("n"))).select("a", "b"))
 
 
+def _other_hubs(buckets: DataFrame, grouped: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a pseudo-random member of each bucket and the bucket's members of other groups."""
+    members = (buckets.select("band", "doc_id").join(grouped.toDF("doc_id", "component"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    hubs = (members.groupBy("band")
+            .agg(F.min_by(F.struct("doc_id", "component"), F.xxhash64(F.lit(turn), "doc_id")).alias("hub"),
+                 F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
+    return (members.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
+            .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -170,28 +184,30 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     def likely(pairs: DataFrame) -> DataFrame:
         pairs = (pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         return stored(pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-                      .where(estimated_similarity(F.col("x"), F.col("y")) >= similarity / 100 - MARGIN).select("a", "b"))
-
-    tried = likely(buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")))
-    links = stored(_confirmed(tried, docs, similarity))
-    grouped, turn = components(links), 0
-    while True:
-        turn += 1
-        members = buckets.select("band", "doc_id").join(grouped.toDF("doc_id", "component"), "doc_id", "left") \
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        hubs = (members.groupBy("band").agg(F.min_by(F.struct("doc_id", "component"), F.xxhash64(F.lit(turn), "doc_id"))
-                                            .alias("hub"), F.min("component").alias("low"),
-                                            F.max("component").alias("high")).where("low < high"))
-        open_ = (members.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
-                 .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")))
-        fresh = stored(likely(open_).join(tried, ["a", "b"], "left_anti"))
-        if fresh.isEmpty():
-            break
-        more = stored(_confirmed(fresh, docs, similarity))
-        if more.isEmpty():
+                      .withColumn("estimate", estimated_similarity(F.col("x"), F.col("y")))
+                      .where(F.col("estimate") >= similarity / 100 - MARGIN).select("a", "b", "estimate"))
+
+    def unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs that earlier links do not connect yet."""
+        return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+                .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
+
+    # The likeliest pair of each document first: most others are then connected and need no check.
+    candidates = likely(buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")))
+    first = stored(candidates.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
+    links = stored(_confirmed(first, docs, similarity))
+    grouped, tried, turn = components(links), first, 0
+    open_ = stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped))
+    while not open_.isEmpty():
+        more = stored(_confirmed(open_, docs, similarity))
+        if not more.isEmpty():
+            links = links.union(more)
+            grouped = components(links)
+        if turn == HUB_TURNS:
             break
-        tried, links = tried.union(fresh), links.union(more)
-        grouped = components(links)
+        turn += 1
+        tried = tried.union(open_)
+        open_ = stored(likely(_other_hubs(buckets, grouped, turn)).select("a", "b").join(tried, ["a", "b"], "left_anti"))
     result = (sketched.join(sets, key, "left").join(grouped.toDF("set_id", "component"), "set_id", "left")
               .withColumn("component_id", F.coalesce("component", "set_id", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id",
