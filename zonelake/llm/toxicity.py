@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from ast import literal_eval
 from collections import Counter
 from collections.abc import Iterator
@@ -38,6 +39,8 @@ LEAST_EVIDENCE, LEAST_SHARE = 24.0, 0.7
 #: From this share of uses in toxic documents a term is an insult; below it, it only may be one.
 SURE_SHARE = 0.995
 MAX_TERMS = 20_000
+#: Words before a term fall into this many classes; a term counts once for each.
+CONTEXTS = 1024
 
 WORDS = {
     "insult": "idiot idiots moron morons imbecile scumbag loser losers stupid dummkopf arschloch "
@@ -167,16 +170,17 @@ def fit_weights(examples: dict[tuple[int, tuple], int]) -> tuple[float, dict[tup
     return min(float(w[-1]), -0.5), dict(zip(kinds, w[:-1].tolist()))
 
 
-def _terms(texts: pd.Series, toxic: pd.Series, wanted: set[str] | None) -> pd.DataFrame:
-    """Distinct (term, word before it) of each text: whole words and stems."""
-    out: set[tuple[str, int, str]] = set()
-    for text, label in zip(texts, toxic):
+def _terms(texts: pd.Series, wanted: set[str] | None) -> pd.DataFrame:
+    """Distinct (term, class of the word before it) of the texts: whole words and stems."""
+    out: set[tuple[str, int]] = set()
+    for text in texts:
         words = _TOKEN.findall((text or "").lower())
         for before, word in zip(["", *words], words):
+            context = zlib.crc32(before.encode()) % CONTEXTS
             for term in (word + END, *(word[:n] for n in STEMS if len(word) >= n)):
                 if wanted is None or term in wanted:
-                    out.add((term, int(label), before))
-    return pd.DataFrame(list(out), columns=["term", "toxic", "before"])
+                    out.add((term, context))
+    return pd.DataFrame(list(out), columns=["term", "context"])
 
 
 def _count_terms(sample: DataFrame, wanted: set[str] | None, least: int) -> dict[str, int]:
@@ -185,9 +189,9 @@ def _count_terms(sample: DataFrame, wanted: set[str] | None, least: int) -> dict
         for pdf in batches:
             for at in range(0, len(pdf), 500):
                 part = pdf.iloc[at:at + 500]
-                yield _terms(part["text"], part["toxic"], wanted)
+                yield _terms(part["text"], wanted)
 
-    counts = (sample.select("text", "toxic").mapInPandas(run, "term string, toxic int, before string").distinct()
+    counts = (sample.select("text").mapInPandas(run, "term string, context int").distinct()
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
     return {r["term"]: r["n"] for r in counts.toLocalIterator()}
 
