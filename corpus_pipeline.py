@@ -14,8 +14,8 @@ from zonelake.llm.mixing import mix_texts
 from zonelake.llm.near_duplicates import near_duplicates
 from zonelake.llm.packing import pack_documents
 from zonelake.llm.passages import cut_passages
-from zonelake.llm.ranking import stored
 from zonelake.llm.toxicity import learn_from_labels, score_toxicity
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 

@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.llm.ranking import running_total, stored
+from zonelake.llm.ranking import running_total
 from zonelake.llm.words import WORD, word_count
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 BLOCK_WORDS = 512

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.llm.components import components
-from zonelake.llm.ranking import stored
 from zonelake.llm.words import find_words, mix, slices, window_hashes, word_hashes
 from zonelake.operators.enrich import broadcast_if_small
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -38,7 +38,7 @@ CHANCE = 1 / 16
 #: Candidates with an estimate this far below the threshold are dropped (over five standard errors).
 MARGIN = 0.22
 #: Further hubs that a bucket with several groups tries.
-HUB_TURNS = 2
+HUB_TURNS = 1
 #: Most document ids that are sent to every executor.
 MAX_SENT_IDS = 1_000_000
 

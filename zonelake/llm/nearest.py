@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonelake.llm.ranking import stored
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 K = 5

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.llm.ranking import stored
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 CAPACITY = 2048

@@ -5,17 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelake.session import work_dir
-
 ROWS_PER_PART = 100_000
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so later passes and retries read it back."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def running_total(rows: DataFrame, group: str, value: str, order: list[str], out: str,
                   rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows before this one in its group.

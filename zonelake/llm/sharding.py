@@ -17,7 +17,8 @@ from bisect import bisect_left, insort
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.llm.ranking import running_total, stored
+from zonelake.llm.ranking import running_total
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 SHARDS = 24

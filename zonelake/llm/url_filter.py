@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.llm.ranking import stored
+from zonelake.llm.words import mix
+from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
 #: Most bytes of filters that may be sent to every executor.
@@ -57,34 +58,38 @@ def key_hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(F.lit(1), key)
 
 
-def _hits(bits: np.ndarray, n_bits: int, n_hashes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _places(a: np.ndarray, b: np.ndarray, n_bits: int, n_hashes: int, level: int) -> list[np.ndarray]:
+    """Bits of each key. Levels hash differently, so keys that collide in one part in a later one."""
+    a, b = mix(a.view(np.uint64) + np.uint64(level)), b.view(np.uint64) | np.uint64(1)
+    return [(a + np.uint64(i) * b) % np.uint64(n_bits) for i in range(n_hashes)]
+
+
+def _hits(bits: np.ndarray, n_bits: int, n_hashes: int, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     ok = np.ones(len(a), bool)
-    a, b = a.view(np.uint64), b.view(np.uint64) | np.uint64(1)
-    for i in range(n_hashes):
-        at = (a + np.uint64(i) * b) % np.uint64(n_bits)
+    for at in _places(a, b, n_bits, n_hashes, level):
         ok &= (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return ok
 
 
 @dataclass
 class Cascade:
-    """Bloom filters of alternating sides; ``levels`` holds (bits, size in bits, hashes)."""
+    """Bloom filters of alternating sides; ``levels`` holds (bits, size in bits, hashes, level)."""
 
-    levels: list[tuple[np.ndarray, int, int]]
+    levels: list[tuple[np.ndarray, int, int, int]]
 
     def contains(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether each key is listed, for keys of the universe the cascade was built over."""
         listed = np.zeros(len(a), bool)
         open_ = np.arange(len(a))
-        for level, (bits, n_bits, n_hashes) in enumerate(self.levels):
-            passed = _hits(bits, n_bits, n_hashes, a[open_], b[open_])
-            listed[open_[~passed]] = level % 2 == 1
+        for number, level in enumerate(self.levels):
+            passed = _hits(*level, a[open_], b[open_])
+            listed[open_[~passed]] = number % 2 == 1
             open_ = open_[passed]
         listed[open_] = len(self.levels) % 2 == 1
         return listed
 
 
-def _encode(keys: DataFrame, rate: float) -> tuple[np.ndarray, int, int]:
+def _encode(keys: DataFrame, rate: float, level: int) -> tuple[np.ndarray, int, int, int]:
     """One Bloom filter over ``keys`` (columns a, b), its bits set on executors and merged by byte."""
     n = keys.count()
     n_hashes = max(1, round(-math.log2(rate)))
@@ -94,8 +99,7 @@ def _encode(keys: DataFrame, rate: float) -> tuple[np.ndarray, int, int]:
 
     def set_bits(batches):
         for pdf in batches:
-            a, b = pdf["a"].to_numpy().view(np.uint64), pdf["b"].to_numpy().view(np.uint64) | np.uint64(1)
-            at = np.unique(np.concatenate([(a + np.uint64(i) * b) % np.uint64(n_bits) for i in range(n_hashes)]))
+            at = np.unique(np.concatenate(_places(pdf["a"].to_numpy(), pdf["b"].to_numpy(), n_bits, n_hashes, level)))
             yield pd.DataFrame({"byte": (at >> np.uint64(3)).astype(np.int64),
                                 "bits": np.left_shift(1, (at & np.uint64(7)).astype(np.int32)).astype(np.int32)})
 
@@ -103,10 +107,10 @@ def _encode(keys: DataFrame, rate: float) -> tuple[np.ndarray, int, int]:
               .groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas())
     bits = np.zeros(n_bits // 8 + 1, np.uint8)
     bits[merged["byte"].to_numpy(np.int64)] = merged["bits"].to_numpy(np.uint8)
-    return bits, n_bits, n_hashes
+    return bits, n_bits, n_hashes, level
 
 
-def _passing(keys: DataFrame, level: tuple[np.ndarray, int, int]) -> DataFrame:
+def _passing(keys: DataFrame, level: tuple[np.ndarray, int, int, int]) -> DataFrame:
     """Keys that a filter lets through."""
     held = keys.sparkSession.sparkContext.broadcast(level)
 
@@ -134,11 +138,11 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     if n == 0:
         return Cascade([])
     total = universe.count()
-    levels = [_encode(inside, min(0.5, n / max(total, 1) / math.sqrt(2)))]
+    levels = [_encode(inside, min(0.5, n / max(total, 1) / math.sqrt(2)), 0)]
     outside = stored(_passing(hashed(universe), levels[0]).distinct().join(inside, ["a", "b"], "left_anti"))
     sides = [outside, inside]
     while not sides[0].isEmpty():
-        levels.append(_encode(sides[0], 0.5))
+        levels.append(_encode(sides[0], 0.5, len(levels)))
         sides = [stored(_passing(sides[1], levels[-1])), sides[0]]
     return Cascade(levels)
 
