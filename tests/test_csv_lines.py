@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from test_rules import py_split
 from zonelake.schema import DELIVERED_FIELDS, RAW_FIELDS
@@ -103,3 +104,13 @@ def test_union_keeps_every_row(spark, tables):
     by_origin = {r.origen: r["count"] for r in union.groupBy("origen").count().collect()}
     assert by_origin.get("raw", 0) == raw and by_origin.get("csv", 0) == parsed
     assert union.where("origen = 'csv' AND llegada IS NOT NULL").count() == 0
+
+
+def test_long_quoted_field_and_text_after_the_closing_quote(spark):
+    # Made-up lines: one very long quoted field, and one with text behind its quotes.
+    from zonelake.functions.csv_text import split_fields
+
+    long = "x, " * 33_334
+    rows = spark.createDataFrame([(0, f'a,"{long}",b'), (1, '"a,b"c,d')], "i int, line string")
+    got = [r.f for r in rows.select("i", split_fields(F.col("line")).alias("f")).orderBy("i").collect()]
+    assert got == [["a", long, "b"], ['"a,b"c', "d"]]

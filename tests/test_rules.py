@@ -31,7 +31,7 @@ def py_date(text):
 def py_int(text):
     if text is None:
         return None
-    m = re.fullmatch(r"\s*([+-]?\d+)(?:\.\d*)?\s*", text)
+    m = re.fullmatch(r"\s*([+-]?\d+)(?:\.\d+)?\s*", text)
     if not m:
         return None
     v = int(m.group(1))

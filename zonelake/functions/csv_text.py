@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field starts at the line start or right after a comma. It is either a closed
-# quoted field followed by a comma or the line end, a quoted field left open to
-# the line end, or plain text up to the next comma.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
+# quoted field with any text up to the next comma, a quoted field left open to the
+# line end, or plain text up to the next comma. Possessive repeats keep the regex
+# engine from recursing once per character of a long field.
+_FIELD = r'(?<=^|,)("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+$|[^,]*)'
 
 
 def strip_line(line: Column) -> Column:
@@ -39,8 +40,8 @@ def unquote(field: Column) -> Column:
     its opening quote; any other field (including one with text after its
     closing quote) is kept as it is.
     """
-    closed = r'^"((?:[^"]|"")*)"$'
-    opened = r'^"((?:[^"]|"")*)$'
+    closed = r'^"((?:[^"]|"")*+)"$'
+    opened = r'^"((?:[^"]|"")*+)$'
     return (F.when(field.rlike(closed), _undouble(F.regexp_extract(field, closed, 1)))
             .when(field.rlike(opened), _undouble(F.regexp_extract(field, opened, 1)))
             .otherwise(field))

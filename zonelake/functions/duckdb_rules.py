@@ -30,7 +30,7 @@ def date_sql(col: str) -> str:
 def int_sql(col: str) -> str:
     """Lenient text-to-int rule (sign, digits, dropped fraction)."""
     return (f"TRY_CAST(NULLIF(regexp_extract({col}, "
-            f"'^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') AS INTEGER)")
+            f"'^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') AS INTEGER)")
 
 
 def dept_sql(col: str) -> str:

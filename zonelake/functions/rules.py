@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from zonelake.schema import RECOVERED
 
 # An integer with optional sign and a dropped decimal fraction, outer white space allowed.
-_LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+_LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
 # A date as text: four-digit year, then optional month and day, a time part only after a full date.
 _DATE_SHAPE = r"(?s)^\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*$"
 # The text a municipality code becomes after cleaning: digits only.
