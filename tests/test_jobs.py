@@ -237,3 +237,15 @@ def test_dimension_merge_twice_changes_nothing(spark, tables):
     twice = dimension.merge_dimension(once, source)
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
     assert once.count() == once.select("cod_municipio").distinct().count()
+
+
+def test_current_cases_continue_after_reopening(spark, sf0001, tmp_path):
+    from zonelake.plans.upsert import CurrentCases
+    from zonelake.sources.tables import raw_cases
+
+    raw = raw_cases(spark, sf0001)
+    CurrentCases(spark, str(tmp_path / "t")).merge(raw)
+    whole = CurrentCases(spark, str(tmp_path / "t")).current().count()
+    again = CurrentCases(spark, str(tmp_path / "t"))
+    assert again.merge(raw.limit(5)) == whole
+    assert CurrentCases(spark, str(tmp_path / "t")).version == 1

@@ -23,7 +23,7 @@ from zonelake.functions.duckdb_rules import date_sql, dept_sql, int_sql
 from zonelake.functions.rules import code_text, department_name, lenient_date, lenient_int
 from zonelake.operators.enrich import BROADCAST_MAX_ROWS
 from zonelake.operators.latest import latest_delivery_per_case
-from zonelake.session import lake_path, source_tag
+from zonelake.session import lake_path, source_tag, stored
 from zonelake.sinks.writers import overwrite_parquet
 from zonelake.sources.tables import raw_cases
 
@@ -70,7 +70,7 @@ def merge_delivery(target: DataFrame | None, delivery_raw: DataFrame,
     sets derived from it, which can only be smaller, are broadcast, so the
     target is scanned twice and never shuffled.
     """
-    incoming = current_version_rows(delivery_raw).checkpoint()
+    incoming = stored(current_version_rows(delivery_raw))
     if target is None:
         return incoming
     small = incoming.count() <= max_broadcast_rows
@@ -91,7 +91,13 @@ class CurrentCases:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = -1
+        self.version = self._last_version()
+
+    def _last_version(self) -> int:
+        """The newest version whose write was completed, or -1."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+        return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found), default=-1)
 
     def path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -118,7 +124,7 @@ def run_upsert_trusted_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     again (which changes nothing), and return the current-cases table."""
     raw = raw_cases(spark, tables_dir)
     table = CurrentCases(spark, lake_path(spark, f"{UPSERT_PATH}/{source_tag(tables_dir)}"))
-    bounds = raw.select(F.percentile_approx(F.unix_micros("llegada"), [0.25, 0.5, 0.75], 1000)).first()[0]
+    bounds = raw.select(F.percentile_approx(F.unix_micros("llegada"), [0.25, 0.5, 0.75], 1000)).first()[0] or []
     edges = [None, *bounds, None]
     waves = []
     for lo, hi in zip(edges[:-1], edges[1:]):
