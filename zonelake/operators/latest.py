@@ -1,6 +1,6 @@
 """Picking one row per key by an ordering, without collecting groups.
 
-``max_by`` over a struct keeps the aggregation partial (map-side combine), so a
+``max`` over a struct keeps the aggregation partial (map-side combine), so a
 key that holds a third of all rows never lands in one task as a list: each
 partition reduces it to one candidate before the shuffle.
 """
@@ -21,9 +21,8 @@ def extreme_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     does not depend on partitioning.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
-    pick = F.max_by(row, ordering) if greatest else F.min_by(row, ordering)
+    row = F.struct(*order, *rest)
+    pick = F.max(row) if greatest else F.min(row)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in df.columns if c not in keys])
 

@@ -14,30 +14,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_calendar(counts: DataFrame, group: str, day: str, step_days: int = 1,
-                   out_day: str | None = None) -> DataFrame:
-    """Every step from each group's first to last ``day``, as (group, out_day)."""
-    out_day = out_day or day
-    bounds = counts.groupBy(group).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
-    return bounds.select(
-        group,
-        F.explode(F.sequence("_first", "_last", F.expr(f"INTERVAL {step_days} DAYS"))).alias(out_day))
-
-
 def fill_gaps(counts: DataFrame, group: str, day: str, values: Sequence[str],
               step_days: int = 1) -> DataFrame:
-    """Counts on a dense calendar per group, missing steps as 0.
+    """Counts for every step from each group's first to its last, missing steps as 0.
 
-    The counts (one row per group and step) are checkpointed first: both the
-    calendar bounds and the join read them, and without it each would rescan
-    and re-aggregate the source rows. The group key may be NULL (a group of its
-    own), so the join is NULL-safe.
+    Each row yields itself and the steps up to the group's next row. The group
+    key may be NULL (a group of its own).
     """
-    counts = counts.checkpoint()
-    cal = dense_calendar(counts, group, day, step_days)
-    c = counts.select(F.col(group).alias("_g"), F.col(day).alias("_d"), *values)
-    joined = cal.join(c, cal[group].eqNullSafe(c["_g"]) & (cal[day] == c["_d"]), "left")
-    return joined.select(group, day, *[F.coalesce(F.col(v), F.lit(0)).alias(v) for v in values])
+    step = F.expr(f"INTERVAL {step_days} DAYS")
+    following = F.lead(day).over(Window.partitionBy(group).orderBy(day))
+    rows = (counts.withColumn("_next", following)
+            .withColumn("_step", F.explode(F.sequence(
+                F.col(day), F.coalesce(F.date_sub("_next", step_days), F.col(day)), step))))
+    return rows.select(group, F.col("_step").alias(day),
+                       *[F.when(F.col("_step") == F.col(day), F.coalesce(F.col(v), F.lit(0))).otherwise(F.lit(0))
+                         .alias(v) for v in values])
 
 
 def running_total(col: str, group: str, order: str) -> object:

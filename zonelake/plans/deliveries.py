@@ -17,6 +17,7 @@ from zonelake.operators.enrich import BROADCAST_MAX_ROWS, latest_snapshot
 from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.plans.refined import department_order, summarize_departments
 from zonelake.schema import DECEASED
+from zonelake.session import stored
 from zonelake.sources.tables import raw_cases, snapshots
 
 DEPT = "nombre_departamento"
@@ -385,7 +386,7 @@ def dedupe_raw(raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) ->
     keys = ["archivo", "fila"]
     repeated = (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in keys]))
-    repeated = repeated.checkpoint()
+    repeated = stored(repeated)
     if repeated.count() <= max_broadcast_rows:
         repeated = F.broadcast(repeated)
     on = F.col("archivo").eqNullSafe(F.col("_archivo")) & F.col("fila").eqNullSafe(F.col("_fila"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from zonelake.operators.enrich import join_attributes, latest_snapshot
 from zonelake.plans.trusted import build_trusted_with
 from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_DDL
-from zonelake.session import lake_path, source_tag
+from zonelake.session import lake_path, source_tag, stored
 from zonelake.sinks.writers import overwrite_partitions
 from zonelake.sources.tables import raw_cases, snapshots
 
@@ -90,8 +90,8 @@ class IncrementalLoader:
         list. Files with equal first arrival share a batch, and batches follow
         arrival order. The plan is checkpointed once per run.
         """
-        files = self.pending_files(raw).select(
-            "archivo", F.unix_micros("first_arrival").alias("_t")).checkpoint()
+        files = stored(self.pending_files(raw).select(
+            "archivo", F.unix_micros("first_arrival").alias("_t")))
         n_files = files.count()
         n_batches = self.batches or max(1, -(-n_files // self.files_per_batch))
         edges: list[int] = []
@@ -101,7 +101,7 @@ class IncrementalLoader:
             edges = sorted(set(found))
         bounds = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<bigint>")
         batch = F.size(F.filter(bounds, lambda e: e < F.col("_t")))
-        return files.select("archivo", batch.cast("int").alias("_batch")).checkpoint()
+        return stored(files.select("archivo", batch.cast("int").alias("_batch")))
 
     def run_all(self, raw: DataFrame, snaps: DataFrame,
                 max_batches: int | None = None) -> list[BatchResult]:

@@ -30,7 +30,7 @@ from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.operators.series import fill_gaps
 from zonelake.plans.trusted import trusted_rows
 from zonelake.schema import DECEASED, RECOVERED
-from zonelake.session import lake_path
+from zonelake.session import lake_path, stored
 from zonelake.sinks.writers import overwrite_parquet
 from zonelake.sources.tables import raw_cases
 
@@ -111,13 +111,13 @@ def outcome_classifier(raw: DataFrame, model_path: str) -> OutcomeModel:
     which Spark cannot ship to executors once the session has used
     ``observe``.
     """
-    examples = outcome_examples(raw).checkpoint()
+    examples = stored(outcome_examples(raw))
     train = examples.where((F.col("fold") == "train") & F.col("label").isNotNull())
     outcome_pipeline().fit(train).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = model.transform(examples).withColumn(
         "p_fallecido", vector_to_array("probability")[1])
-    scores = scored.select("id_caso", "fold", "label", "p_fallecido").checkpoint()
+    scores = stored(scored.select("id_caso", "fold", "label", "p_fallecido"))
     test = scores.where((F.col("fold") == "test") & F.col("label").isNotNull())
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("d")).first()
     n, d = int(counts["n"]), int(counts["d"] or 0)
@@ -175,7 +175,7 @@ def municipality_features(trusted: DataFrame) -> DataFrame:
 
 def municipality_profiles(trusted: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """KMeans clusters of municipality profiles (features standardised)."""
-    feats = municipality_features(trusted).checkpoint()
+    feats = stored(municipality_features(trusted))
     filled = feats.na.fill(0.0, subset=PROFILE_FEATURES).na.fill(0, subset=["mes_pico"])
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
