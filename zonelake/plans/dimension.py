@@ -310,7 +310,8 @@ def run_ingest_municipality_snapshot(spark: SparkSession, tables_dir: str) -> Da
     """Snapshot the source table into the raw zone and return the new snapshot."""
     root = lake_path(spark, RAW_SNAPSHOTS_PATH)
     stamp, _ = ingest_snapshot(spark, source_municipalities(spark, tables_dir), root)
-    return read_snapshot_folder(spark, root).where(F.col(STAMP) == F.lit(stamp))
+    new = spark.read.option("basePath", root).parquet(f"{root}/{STAMP}={stamp}")
+    return new.withColumn(STAMP, F.lit(stamp))
 
 
 # ------------------------------------------------------------- population drift

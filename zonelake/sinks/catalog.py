@@ -32,6 +32,8 @@ def register_refined_tables(spark: SparkSession, lake: str, database: str = DATA
         name = f"{database}.{table}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING PARQUET "
                   f"LOCATION {_quote(lake + '/' + relative)}")
+        # A table registered for another lake moves to this one.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(lake + '/' + relative)}")
         spark.catalog.refreshTable(name)
         names.append(name)
     return names

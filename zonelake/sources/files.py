@@ -34,8 +34,11 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All stamped snapshots under ``root`` with ``date_ingesta`` as a text column."""
-    return spark.read.parquet(root).withColumn(
+    """All stamped snapshots under ``root`` with ``date_ingesta`` as a text column.
+
+    Columns that some snapshots lack are NULL there.
+    """
+    return spark.read.option("mergeSchema", True).parquet(root).withColumn(
         SNAPSHOT_PARTITION, F.col(SNAPSHOT_PARTITION).cast("string"))
 
 
