@@ -21,7 +21,8 @@ def running_total(rows: DataFrame, group: str, value: str, order: list[str], out
     split = (rows.join(parts, group)
              .withColumn("_hash", F.xxhash64(*order))
              .withColumn("_part", F.pmod(F.xxhash64(F.lit(7), "_hash"), F.col("_parts")))
-             .drop("_parts"))
+             .drop("_parts")
+             .repartition(group, "_part"))  # else a join by group would keep a large one in one task
     sums = split.groupBy(group, "_part").agg(F.sum(value).alias("_sum"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(group, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
