@@ -9,6 +9,7 @@ gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +33,16 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so later passes and retries read it back."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to the shared working folder as Parquet and read back.
+
+    Cuts the lineage, so a lost executor costs no earlier work. Unlike
+    ``checkpoint()`` the plan runs once, later passes read only the columns they
+    need, small files share a task, and the optimizer knows the table's size.
+    Column names must be distinct.
+    """
+    path = f"{work_dir(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def lake_root(spark: SparkSession) -> str:
