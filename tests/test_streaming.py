@@ -108,3 +108,19 @@ def test_report_day_counts_drop_rows_after_their_day_closed(spark, folders):
     got = {(r.nombre_departamento, str(r.dia)): r.casos for r in spark.read.parquet(sink).collect()}
     assert got[("norte", "2024-01-01")] == 2
     assert ("norte", "2024-02-10") not in got
+
+
+def test_report_days_hold_west_of_utc(spark, folders):
+    landing, sink, checkpoint = folders
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        # Two made-up reports; the later one closes the earlier day.
+        cases = raw_cases_df(spark).limit(1)
+        for i, day in enumerate(["2021-01-05", "2021-03-01"]):
+            cases.withColumn("fecha_reporte_web", F.lit(day)).write.parquet(f"{landing}/entrega_{i}")
+        streams.report_day_counts_stream(streams.raw_case_stream(spark, landing), sink, checkpoint).awaitTermination()
+        got = spark.read.parquet(sink).select(F.col("dia").cast("string"), "casos").collect()
+        assert [tuple(r) for r in got] == [("2021-01-05", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

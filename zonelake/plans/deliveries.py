@@ -226,16 +226,19 @@ def run_distinct_cases_approx_by_department(spark: SparkSession, tables_dir: str
 
 
 def heavy_municipalities(raw: DataFrame, share: float = 0.01) -> DataFrame:
-    """Codes holding at least ``share`` of the rows with a code, with their counts.
+    """Codes holding about ``share`` or more of the rows with a code, with estimated counts.
 
-    Counting by code is one partially aggregated shuffle whose size is the
-    number of distinct codes, not rows. The total is a single scalar from the
-    same counts, so no task ever holds every code.
+    One pass with a frequent-items sketch per partition; the sketch follows a
+    bounded number of codes, and its counts are off by less than a tenth of
+    ``share`` of the rows. At most 1/share codes can reach the share, so twice
+    as many are asked for.
     """
-    counts = (raw.where(F.col("codigo_dane_municipio").isNotNull())
-              .groupBy("codigo_dane_municipio").agg(F.count(F.lit(1)).alias("casos_aprox")))
-    total = counts.agg(F.sum("casos_aprox")).first()[0] or 0
-    return counts.where(F.col("casos_aprox") >= F.lit(total * share))
+    found = raw.where(F.col("codigo_dane_municipio").isNotNull()).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.expr(f"approx_top_k(codigo_dane_municipio, {int(2 / share)}, {int(100 / share)})").alias("_top"))
+    return (found.select("_rows", F.inline("_top"))
+            .where(F.col("count") >= F.col("_rows") * share)
+            .select(F.col("item").alias("codigo_dane_municipio"), F.col("count").alias("casos_aprox")))
 
 
 # Reference SQL (DuckDB): codes holding at least 1% of the coded rows (exact counts).
@@ -409,30 +412,26 @@ DEDUPE_RAW_CASES_SQL = "SELECT DISTINCT * FROM casos_raw"
 def status_transitions(raw: DataFrame) -> DataFrame:
     """Outcome changes between consecutive deliveries of the same case.
 
-    A case's history is split into daily chunks (by landing date) so that even
-    a case id holding a large share of all rows is spread over many tasks.
-    Within a chunk the previous outcome comes from a window; the first row of
-    a chunk takes the last outcome of the case's previous non-empty chunk,
-    found on a summary with one row per (case, day).
+    A case's history is split by delivery (arrival and file), so that even a
+    case id holding a large share of all rows is spread over many tasks.
+    Within a delivery the previous outcome comes from a window; its first row
+    takes the last outcome of the case's previous delivery, found on a summary
+    with one row per case and delivery.
     """
-    key = F.struct("llegada", "archivo", "fila")
-    # One shuffle by (case, day) serves both the copy removal and the window.
-    hist = (raw.where(F.col("id_caso").isNotNull())
-            .select("id_caso", "llegada", "archivo", "fila", "recuperado")
-            .withColumn("_day", landing_date(F.col("llegada")))
-            .repartition("id_caso", "_day")
-            .dropDuplicates())
-    w = Window.partitionBy("id_caso", "_day").orderBy("llegada", "archivo", "fila")
-    steps = hist.select("id_caso", "_day", F.lag("recuperado").over(w).alias("from_status"),
+    delivery = ["id_caso", "llegada", "archivo"]
+    # One shuffle by case and delivery serves the copy removal, the window and the summary.
+    hist = (raw.where(F.col("id_caso").isNotNull()).select(*delivery, "fila", "recuperado")
+            .repartition(*delivery).dropDuplicates())
+    w = Window.partitionBy(*delivery).orderBy("fila")
+    steps = hist.select("id_caso", F.lag("recuperado").over(w).alias("from_status"),
                         F.col("recuperado").alias("to_status"), F.row_number().over(w).alias("_i"))
     inner = steps.where(F.col("_i") > 1).drop("_i")
-    chunks = hist.groupBy("id_caso", "_day").agg(
-        F.min_by("recuperado", key).alias("_first"), F.max_by("recuperado", key).alias("_last"))
-    wc = Window.partitionBy("id_caso").orderBy("_day")
-    across = (chunks.select("id_caso", "_day", F.lag("_last").over(wc).alias("from_status"),
-                            F.col("_first").alias("to_status"),
-                            F.lag("_day").over(wc).isNotNull().alias("_has_prev"))
-              .where("_has_prev").drop("_has_prev"))
+    chunks = hist.groupBy(*delivery).agg(
+        F.min_by("recuperado", F.struct("fila")).alias("_first"), F.max_by("recuperado", F.struct("fila")).alias("_last"))
+    wc = Window.partitionBy("id_caso").orderBy("llegada", "archivo")
+    across = (chunks.select("id_caso", F.lag("_last").over(wc).alias("from_status"),
+                            F.col("_first").alias("to_status"), F.row_number().over(wc).alias("_i"))
+              .where(F.col("_i") > 1).drop("_i"))
     pairs = inner.unionByName(across)
     changes = pairs.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changes.groupBy("from_status", "to_status").agg(

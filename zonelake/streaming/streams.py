@@ -1,7 +1,7 @@
 """Structured Streaming versions of the lake's jobs.
 
 Raw case rows arrive as files in a landing folder; a file stream reads them
-oldest first, a bounded number of files per micro-batch. Every query keeps its
+oldest first, by default all that have landed in one micro-batch. Every query keeps its
 progress (and any state) in a checkpoint folder, so a stopped query restarts
 where it left off:
 
@@ -10,8 +10,8 @@ where it left off:
 * ``department_summary_stream`` keeps the summary's aggregation state in the
   checkpoint and replaces the refined table with the full summary after every
   micro-batch.
-* ``first_seen_stream`` passes on only the first row of each case id, keeping
-  one row per seen id in the state store.
+* ``first_seen_stream`` passes on only the first row of each case id; its own
+  table tells which ids are known, so no rows are kept in memory.
 * ``report_day_counts_stream`` counts cases per department and report day,
   closing a day once the event-time watermark passes it and dropping rows that
   arrive later than the allowance.
@@ -25,19 +25,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonelake.functions.rules import counted_recovery_days, department_name, lenient_date
 from zonelake.operators.enrich import latest_snapshot, left_enrich
+from zonelake.operators.latest import first_delivery_per_case
 from zonelake.plans.trusted import clean_cases
 from zonelake.schema import RAW_CASE_DDL, TRUSTED_COLUMNS
 
 
-def raw_case_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def raw_case_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed raw case rows as a stream, oldest files first.
 
+    ``files_per_batch`` bounds a micro-batch; without it one takes all new files.
+
     Files are found in nested folders too (deliveries land under dated
     folders); only ``.parquet`` files are read.
     """
-    return (spark.readStream.schema(RAW_CASE_DDL)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
+    reader = spark.readStream.schema(RAW_CASE_DDL)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return (reader.option("latestFirst", "false")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .parquet(landing))
@@ -88,34 +92,24 @@ def first_seen_stream(raw_stream: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Only the first row of each non-NULL case id: least (llegada, archivo, fila).
 
-    A streaming aggregation keeps, per id, its least row tagged with the
-    timestamp of the micro-batch that delivered it (``current_timestamp`` is
-    fixed per micro-batch and replayed from the offset log after a restart).
-    In update mode each micro-batch yields the ids it touched; those whose
-    first row carries this batch's timestamp are new and are appended to
-    ``sink/micro_batch=N``. Re-sent rows of an id seen earlier are dropped, and
-    a replayed batch rewrites its own folder, so nothing is emitted twice.
-
-    The stream arrives in order of ``llegada``, so an id's first row is in the
-    first micro-batch that holds it and an emitted row is never replaced.
-    All of it runs in the JVM; the state is one row per id.
+    Each micro-batch is reduced to its first row per id; ids that earlier
+    micro-batches wrote are dropped, and the rest becomes the folder
+    ``sink/micro_batch=N``. A replayed micro-batch reads only folders before its
+    own and rewrites that, so nothing is emitted twice or lost.
+
+    Rows must arrive in order of ``llegada`` from one micro-batch to the next;
+    within one, any order will do.
     """
-    row = F.struct(*[F.col(c) for c in raw_stream.columns])
-    order = F.struct("llegada", "archivo", "fila")
-    firsts = (raw_stream.where(F.col("id_caso").isNotNull())
-              .withColumn("_batch_ts", F.current_timestamp())
-              .groupBy("id_caso")
-              .agg(F.min_by(F.struct(row.alias("r"), F.col("_batch_ts").alias("ts")), order)
-                   .alias("_first"),
-                   F.max("_batch_ts").alias("_seen_at")))
+    columns = raw_stream.columns
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first.ts") == F.col("_seen_at")).select("_first.r.*")
-        (new.withColumn("micro_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(sink))
+        new = first_delivery_per_case(batch).select(*columns)
+        if batch_id > 0:
+            known = batch.sparkSession.read.parquet(sink).where(F.col("micro_batch") < batch_id)
+            new = new.join(known.select("id_caso"), "id_caso", "left_anti").select(*columns)
+        new.write.mode("overwrite").parquet(f"{sink}/micro_batch={batch_id}")
 
-    writer = (firsts.writeStream.outputMode("update").foreachBatch(append_new)
-              .option("checkpointLocation", checkpoint))
+    writer = raw_stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -129,7 +123,7 @@ def report_day_counts_stream(raw_stream: DataFrame, sink: str, checkpoint: str,
     """Cases per department and report day, emitted once the day is closed.
 
     Event time is the parsed web report date. A day closes when the watermark
-    (the latest report date seen minus ``lateness``) passes its end; rows whose
+    (the latest report date seen minus ``lateness``) reaches it; rows whose
     report day is already closed when they arrive are dropped. A row arriving
     in the same micro-batch that closes its day still counts.
     """
@@ -138,9 +132,9 @@ def report_day_counts_stream(raw_stream: DataFrame, sink: str, checkpoint: str,
                       lenient_date("fecha_reporte_web").cast("timestamp").alias("reportado"))
               .where(F.col("reportado").isNotNull())
               .withWatermark("reportado", lateness))
-    counts = (events.groupBy("nombre_departamento", F.window("reportado", "1 day"))
+    counts = (events.groupBy("nombre_departamento", "reportado")
               .agg(F.count(F.lit(1)).alias("casos"))
-              .select("nombre_departamento", F.to_date(F.col("window.start")).alias("dia"), "casos"))
+              .select("nombre_departamento", F.to_date("reportado").alias("dia"), "casos"))
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     return _run(writer, available_now)
