@@ -10,6 +10,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from zonelake.plans import dimension, models, publish, quality
 from zonelake.plans.trusted import trusted_rows
@@ -85,3 +86,18 @@ def test_ingest_output_is_the_source(spark, tables):
     assert len(stamps) == 1 and re.fullmatch(r"\d{8}_\d{6}", stamps.pop())
     src = Counter(tuple(r) for r in source_municipalities(spark, tables).collect())
     assert Counter(tuple(r)[:5] for r in out.collect()) == src
+
+
+def test_column_profile_of_empty_table_and_clock_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # Two instants an hour apart that show the same local time when clocks go back.
+        rows = spark.range(2).select(F.lit("añ").alias("texto"), F.timestamp_seconds(
+            F.lit(1635640200) + F.col("id") * 3600).alias("llegada"))
+        got = [tuple(r) for r in quality.column_profile(rows).collect()]
+        assert got == [("texto", 2, 0, 1, 2), ("llegada", 2, 0, 2, None)]
+        empty = [tuple(r) for r in quality.column_profile(rows.where("false")).collect()]
+        assert empty == [("texto", 0, 0, 0, None), ("llegada", 0, 0, 0, None)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

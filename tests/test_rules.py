@@ -31,10 +31,10 @@ def py_date(text):
 def py_int(text):
     if text is None:
         return None
-    m = re.fullmatch(r"\s*([+-]?\d+)(?:\.\d+)?\s*", text)
-    if not m:
+    m = re.fullmatch(r"\s*([+-]?)(\d*)(\.?)\d*\s*", text)
+    if not m or not (m.group(2) or m.group(3)):
         return None
-    v = int(m.group(1))
+    v = int(m.group(1) + (m.group(2) or "0"))
     return v if -2**31 <= v < 2**31 else None
 
 
@@ -43,7 +43,7 @@ DATES = ["2020-03-01", "2020-03-01 00:00:00", " 2020-3-1 ", "2020", "2020-03", "
          "2020-02-29", "2021-02-29", "", "+2020-01-01", "20200-01-01", "2020-03-01 08:00\nnota",
          "2020 x", None]
 AGES = [" 42 ", "42.9", "-0.5", "1e2", "40,5", "", "n/a", "99999999999", "-1", "+7", "2147483647",
-        "2147483648", "-2147483648", "\t12\t", "0", None]
+        "2147483648", "-2147483648", "\t12\t", "0", "42.", ".5", "-.5", ".", "-", "1.2.3", None]
 
 
 def test_lenient_date_matches_rule(spark):
@@ -69,6 +69,7 @@ def test_lenient_int_matches_rule(spark):
     got = {r.s: r.i for r in df.select("s", lenient_int("s").alias("i")).collect()}
     assert got == {v: py_int(v) for v in AGES}
     assert got["42.9"] == 42 and got["-0.5"] == 0 and got["1e2"] is None
+    assert got["42."] == 42 and got[".5"] == 0 and got["."] == 0 and got["-"] is None
 
 
 def test_department_name_strips_spaces_only(spark):

@@ -29,8 +29,9 @@ def date_sql(col: str) -> str:
 
 def int_sql(col: str) -> str:
     """Lenient text-to-int rule (sign, digits, dropped fraction)."""
-    return (f"TRY_CAST(NULLIF(regexp_extract({col}, "
-            f"'^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') AS INTEGER)")
+    return (f"(CASE WHEN regexp_matches({col}, '^\\s*[+-]?\\.\\d*\\s*$') THEN 0 ELSE "
+            f"TRY_CAST(NULLIF(regexp_extract({col}, "
+            f"'^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') AS INTEGER) END)")
 
 
 def dept_sql(col: str) -> str:

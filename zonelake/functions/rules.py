@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from zonelake.schema import RECOVERED
 
 # An integer with optional sign and a dropped decimal fraction, outer white space allowed.
-_LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
+_LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+# A fraction without digits before the point, which counts as 0.
+_BARE_FRACTION = r"^\s*[+-]?\.\d*\s*$"
 # A date as text: four-digit year, then optional month and day, a time part only after a full date.
 _DATE_SHAPE = r"(?s)^\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*$"
 # The text a municipality code becomes after cleaning: digits only.
@@ -51,10 +53,13 @@ def lenient_date(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
 def lenient_int(c: Column | str) -> Column:
     """Text to int: optional sign, digits, an optional ``.fraction`` dropped toward zero.
 
-    Outer white space is ignored. Exponents, commas, words, empty text and values
-    beyond the 32-bit range give NULL.
+    Outer white space is ignored. The point needs no digits on either side: ``42.``
+    gives 42, ``.5`` and ``.`` give 0. Exponents, commas, words, empty text and
+    values beyond the 32-bit range give NULL.
     """
-    return F.regexp_extract(_col(c), _LENIENT_INT, 1).try_cast("int")
+    text = _col(c)
+    return (F.when(text.rlike(_BARE_FRACTION), F.lit(0))
+            .otherwise(F.regexp_extract(text, _LENIENT_INT, 1).try_cast("int")))
 
 
 def department_name(c: Column | str) -> Column:

@@ -141,36 +141,42 @@ def run_outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- municipality profiles
 
-PROFILE_FEATURES = ["incidencia_100k", "letalidad", "edad_media", "share_2020", "share_2021",
-                    "share_2022", "mes_pico"]
+PROFILE_FEATURES = ["incidencia_100k", "letalidad", "edad_media", "share_early", "share_middle",
+                    "share_late", "mes_pico"]
 
 
 def municipality_features(trusted: DataFrame) -> DataFrame:
-    """One row per matched municipality version with its epidemic profile."""
+    """One row per matched municipality version with its epidemic profile.
+
+    The three shares tell how much of its cases fall into the early, middle and
+    late period; each period holds about a third of all dated cases.
+    """
     matched = trusted.where(F.col("nombre_municipio_complementario").isNotNull())
     keys = ["codigo_dane_municipio", "nombre_municipio_complementario", "poblacion_total"]
-    year = F.year("fecha_notificacion")
     month_idx = (F.year("fecha_notificacion") - 2020) * 12 + F.month("fecha_notificacion")
-    monthly = (matched.where(F.col("fecha_notificacion").isNotNull())
-               .groupBy(*keys, month_idx.alias("_m")).agg(F.count(F.lit(1)).alias("_n")))
+    monthly = stored(matched.where(F.col("fecha_notificacion").isNotNull())
+                     .groupBy(*keys, month_idx.alias("_m")).agg(F.count(F.lit(1)).alias("_n")))
+    first, second = monthly.select(F.expr("percentile(_m, array(1/3D, 2/3D), _n)")).first()[0] or (0, 0)
+    month = F.col("_m")
+    periods = {"early": month <= first, "middle": (month > first) & (month <= second), "late": month > second}
     peak = monthly.groupBy(*keys).agg(
-        F.max_by("_m", F.struct(F.col("_n"), -F.col("_m"))).alias("mes_pico"))
+        F.max_by("_m", F.struct(F.col("_n"), -F.col("_m"))).alias("mes_pico"),
+        *[F.sum(F.when(inside, F.col("_n")).otherwise(0)).alias(f"_{name}") for name, inside in periods.items()])
     dead = F.col("recuperado") == F.lit(DECEASED)
     closed = dead | (F.col("recuperado") == F.lit(RECOVERED))
     base = matched.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("casos"),
         F.count(F.when(dead, 1)).alias("_dead"),
         F.count(F.when(closed, 1)).alias("_closed"),
-        F.avg("edad").alias("edad_media"),
-        *[(F.count(F.when(year == y, 1)) / F.count(F.lit(1))).alias(f"share_{y}")
-          for y in (2020, 2021, 2022)])
+        F.avg("edad").alias("edad_media"))
     j = base.join(peak, keys, "left")
     return j.select(
         *keys, "casos",
         F.when(F.col("poblacion_total") > 0,
                F.col("casos") * F.lit(100000.0) / F.col("poblacion_total")).alias("incidencia_100k"),
         F.when(F.col("_closed") > 0, F.col("_dead") / F.col("_closed")).alias("letalidad"),
-        "edad_media", "share_2020", "share_2021", "share_2022", "mes_pico")
+        "edad_media",
+        *[(F.coalesce(f"_{name}", F.lit(0)) / F.col("casos")).alias(f"share_{name}") for name in periods], "mes_pico")
 
 
 def municipality_profiles(trusted: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -256,24 +256,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     The table is unpivoted to (column, value) and counted per distinct pair
     first, so each column's distinct values are counted by one shuffle for all
-    columns together instead of one expanded pass per column.
+    columns together instead of one expanded pass per column. Instants count by
+    their value, not by their local text. An empty table gives a row per column.
     """
     text_cols = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"}
     cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"),
+        F.struct(F.lit(c).alias("column_name"),
+                 (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string").alias("v"),
                  F.lit(c in text_cols).alias("is_text"))
-        for c in raw.columns]))
+        for c, kind in raw.dtypes]))
     per_value = (raw.select(cells.alias("c")).select("c.*")
                  .groupBy("column_name", "v", "is_text").agg(F.count(F.lit(1)).alias("n")))
-    order = {c: i for i, c in enumerate(raw.columns)}
-    out = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+    found = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
         F.count("v").alias("distinct_values"),
         F.max(F.when(F.col("is_text"), F.length("v"))).alias("max_length"))
-    position = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
-    return out.orderBy(position[F.col("column_name")]).select(
-        "column_name", "rows", "nulls", "distinct_values", F.col("max_length").cast("int"))
+    columns = raw.sparkSession.createDataFrame(list(enumerate(raw.columns)), "position int, column_name string")
+    return (columns.join(found, "column_name", "left").na.fill(0, ["rows", "nulls", "distinct_values"])
+            .orderBy("position").select("column_name", "rows", "nulls", "distinct_values", "max_length"))
 
 
 def run_case_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
