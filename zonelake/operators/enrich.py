@@ -18,6 +18,8 @@ from zonelake.schema import SNAPSHOT_PARTITION
 
 # Rows of a dimension that may be broadcast to every executor (a few tens of MB).
 BROADCAST_MAX_ROWS = 2_000_000
+# Bytes that its texts may have together.
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
 def latest_stamp(snaps: DataFrame, stamp_col: str = SNAPSHOT_PARTITION) -> str | None:
@@ -47,9 +49,12 @@ def latest_snapshot_sized(snaps: DataFrame, stamp_col: str = SNAPSHOT_PARTITION)
     return snaps.where(F.col(stamp_col) == F.lit(row["s"])), int(row["n"])
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when its row count is within ``max_rows``."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its rows and the bytes of its texts are within bounds."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in dim.dtypes if kind == "string"]
+    rows, size = dim.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    return F.broadcast(dim) if rows <= max_rows and (size or 0) <= max_bytes else dim
 
 
 def municipality_attributes(snaps: DataFrame) -> DataFrame:

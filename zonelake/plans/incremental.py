@@ -14,8 +14,8 @@ is never chosen again.
 
 Choosing batches never collects file names to the driver or sorts the file
 list in one task: pending files are bucketed into batches by arrival-time
-quantiles once per run, and each batch's names are broadcast into a semi-join
-with the raw rows.
+quantiles once per run, and each batch's names go into a semi-join with the raw
+rows, broadcast if their size allows it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.operators.enrich import join_attributes, latest_snapshot
+from zonelake.operators.enrich import broadcast_if_small, join_attributes, latest_snapshot
 from zonelake.plans.trusted import build_trusted_with
 from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_DDL
 from zonelake.session import lake_path, source_tag, stored
@@ -117,8 +117,7 @@ class IncrementalLoader:
         for k in sorted(sizes):
             if max_batches is not None and len(done) >= max_batches:
                 break
-            # About files_per_batch names: a bounded broadcast.
-            files = F.broadcast(plan.where(F.col("_batch") == k).select("archivo"))
+            files = broadcast_if_small(plan.where(F.col("_batch") == k).select("archivo"))
             batch_id = first_id + len(done)
             rows = build_trusted_with(raw.join(files, "archivo", "left_semi"), attrs)
             written = self._overwrite_batch(rows, self.data_path, batch_id)
