@@ -157,7 +157,8 @@ def test_toxicity_learns_terms_and_weighs_clauses(spark):
             for _ in range(3):
                 words.insert(rng.randint(0, 60), "zworkel" + rng.choice(["", "s", "ing"]))
         rows.append((i, " ".join(words), int(i % 5 == 0)))
-    grammar = toxicity.learn_grammar(spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")
+    grammar = toxicity.learn_grammar(labelled.drop("toxic"), labelled.drop("text"))
     scored = toxicity.score_toxicity(spark.createDataFrame(rows[300:], "doc_id long, text string, toxic int"), grammar)
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in scored.collect())
     prior = toxicity.Grammar({})
@@ -173,4 +174,4 @@ def test_empty_tables(spark):
     assert quality.judge_quality(none).count() == 0
     assert packing.pack_pieces(spark.createDataFrame([], packing.PIECES)).count() == 0
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, size long, group string")).count() == 0
-    assert toxicity.learn_grammar(spark.createDataFrame([], "doc_id long, text string, toxic int")).score("fine") < 0.5
+    assert toxicity.learn_grammar(none, spark.createDataFrame([], "doc_id long, toxic int")).score("fine") < 0.5

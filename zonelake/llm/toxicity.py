@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from zonelake.llm.words import word_count
 from zonelake.sources.tables import read_table
 
-#: Labelled documents that the grammar learns from at most, in order of a hash of their id.
+#: Labelled ids that the grammar learns from at most, in order of a hash.
 LEARN_ROWS = 20_000
 #: Lengths of stems; a word's end is marked by a line feed.
 STEMS = (4, 5, 6, 7)
@@ -171,16 +171,16 @@ def fit_weights(examples: dict[tuple[int, tuple], int]) -> tuple[float, dict[tup
 
 
 def _terms(texts: pd.Series, wanted: set[str] | None) -> pd.DataFrame:
-    """Distinct (term, class of the word before it) of the texts: whole words and stems."""
-    out: set[tuple[str, int]] = set()
+    """Each term of the texts, whole words and stems, with the classes of the words before it."""
+    out: dict[str, set[int]] = {}
     for text in texts:
         words = _TOKEN.findall((text or "").lower())
         for before, word in zip(["", *words], words):
             context = zlib.crc32(before.encode()) % CONTEXTS
             for term in (word + END, *(word[:n] for n in STEMS if len(word) >= n)):
                 if wanted is None or term in wanted:
-                    out.add((term, context))
-    return pd.DataFrame(list(out), columns=["term", "context"])
+                    out.setdefault(term, set()).add(context)
+    return pd.DataFrame({"term": list(out), "contexts": [np.fromiter(c, np.int16, len(c)) for c in out.values()]})
 
 
 def _count_terms(sample: DataFrame, wanted: set[str] | None, least: int) -> dict[str, int]:
@@ -191,21 +191,24 @@ def _count_terms(sample: DataFrame, wanted: set[str] | None, least: int) -> dict
                 part = pdf.iloc[at:at + 500]
                 yield _terms(part["text"], wanted)
 
-    counts = (sample.select("text").mapInPandas(run, "term string, context int").distinct()
+    # Contexts travel packed, one row a term; after that both groupings find their rows in place.
+    counts = (sample.select("text").mapInPandas(run, "term string, contexts array<smallint>").repartition("term")
+              .select("term", F.explode("contexts").alias("context")).distinct()
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
     return {r["term"]: r["n"] for r in counts.toLocalIterator()}
 
 
-def learn_grammar(labelled: DataFrame, rows: int = LEARN_ROWS) -> Grammar:
-    """Learn terms and clause weights from ``labelled`` (doc_id, text, toxic 0 or 1).
+def learn_grammar(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> Grammar:
+    """Learn terms and clause weights from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``rows`` documents are read, those with the smallest hashes of their
-    id. Null labels are left out. Without labelled rows the word lists and prior
-    weights stand alone.
+    At most ``rows`` labelled ids are used, those with the smallest hashes. Null
+    labels are left out, and an id with both labels counts as toxic. Without
+    labelled rows the word lists and prior weights stand alone.
     """
-    labelled = labelled.where(F.col("toxic").isNotNull())
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = labelled.join(chosen, "doc_id", "left_semi").select("text", F.col("toxic").cast("int").alias("toxic")).persist()
+    chosen = (labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    # Ids and labels are bounded by ``rows``, so they go to the texts and no text is shuffled.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.sum(word_count("text")).alias("n")).collect()}
     grammar = Grammar({})
     if totals.get(1):
@@ -255,7 +258,7 @@ def held_out(doc_id: Column) -> Column:
 def learn_from_labels(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Grammar:
     """The grammar learnt from the labels of ``docs`` that are not held out."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return learn_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn_grammar(docs, labels)
 
 
 def run_score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
