@@ -37,9 +37,10 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def near_copies_by_all_pairs(texts: dict) -> dict:
+    """(set size, smallest member of the group, kept) of every text, each pair compared."""
     sets = {}
-    for i, text, *_ in rows:
+    for i, text in texts.items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
     group = {i: i for i in sets}
@@ -49,8 +50,28 @@ def test_near_duplicates_match_all_pairs(docs, rows):
             if shared and 100 * shared >= 75 * len(sets[i] | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = {k: new if g == old else g for k, g in group.items()}
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    assert got == near_copies_by_all_pairs({i: text for i, text, *_ in rows})
+
+
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 7])
+def test_near_duplicates_link_pairs_among_many_versions_of_one_text(spark, monkeypatch, block):
+    # 100 pairs of close versions; versions of different pairs are just too far apart.
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng, base, texts = random.Random(3), prose(500, 300), {}
+    for pair in range(100):
+        common = {k: f"p{pair}x{k}" for k in rng.sample(range(300), 3)}
+        for side in range(2):
+            edits = common | {k: f"p{pair}y{side}x{k}" for k in rng.sample(range(300), 3)}
+            texts[2 * pair + side] = " ".join(edits.get(k, word) for k, word in enumerate(base))
+    expected = near_copies_by_all_pairs(texts)
+    assert len({group for _, group, _ in expected.values()}) > 50
+    out = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out.collect()} == expected
 
 
 def test_repeated_passages_find_a_shared_one_and_cut_the_later(docs, rows):

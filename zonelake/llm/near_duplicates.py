@@ -8,9 +8,9 @@ the full sets.
 
 Documents with equal sets count as one from the start. A band's bucket links its
 members to hubs instead of pairing all of them, so the work grows with the
-bucket and not with its square. Buckets that still hold several groups then try
-other hubs. A link is missed only if both its documents differ too much from
-every hub that they meet in any band.
+bucket and not with its square. In buckets that still hold several groups, every
+pair of different groups is then compared, so each pair that shares a band is
+either compared or already connected.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ MINIMA = BANDS * BAND_ROWS
 CHANCE = 1 / 16
 #: Candidates with an estimate this far below the threshold are dropped (over five standard errors).
 MARGIN = 0.22
-#: Further hubs that a bucket with several groups tries.
-HUB_TURNS = 1
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 256
 #: Most document ids that are sent to every executor.
 MAX_SENT_IDS = 1_000_000
 
@@ -150,15 +150,38 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
             .where(100 * F.col("n") >= similarity * (F.col("both") - F.col("n"))).select("a", "b"))
 
 
-def _other_hubs(buckets: DataFrame, grouped: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a pseudo-random member of each bucket and the bucket's members of other groups."""
-    members = (buckets.select("band", "doc_id").join(grouped.toDF("doc_id", "component"), "doc_id", "left")
+def _between_groups(buckets: DataFrame, bits: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
+    """Likely pairs (a, b, estimate) of all documents that share a bucket but no group.
+
+    A bucket's hubs were compared with all of it and are left out, and so are
+    pairs inside its largest group. The rest is dealt in blocks, so that a large
+    bucket spreads over tasks.
+    """
+    members = (buckets.where("doc_id != low AND doc_id != high").select("band", "doc_id")
+               .join(grouped.toDF("doc_id", "component"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
-    hubs = (members.groupBy("band")
-            .agg(F.min_by(F.struct("doc_id", "component"), F.xxhash64(F.lit(turn), "doc_id")).alias("hub"),
-                 F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-    return (members.join(hubs, "band").where(F.col("component") != F.col("hub.component"))
-            .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")))
+    split = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+             .where("most < n")
+             .select("band", "main", F.ceil(F.col("n") / BLOCK).alias("rows"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("others")))
+    open_ = stored(members.join(split, "band").join(bits, "doc_id"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (side.withColumn(f"{own}_block", F.pmod(F.xxhash64("doc_id"), F.col(own)))
+                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
+
+    cell = ["band", "rows_block", "others_block"]
+    x = dealt(open_.where("component != main"), "others", "rows").select(
+        *cell, F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("bits").alias("x"))
+    y = dealt(open_, "rows", "others").select(
+        *(F.col(c).alias(f"{c}_") for c in cell), F.col("doc_id").alias("b"), F.col("component").alias("group_b"),
+        F.col("bits").alias("y"), "main")
+    # The estimate belongs to the join's condition, so that unlikely pairs never become rows.
+    pairs = x.join(y, [*(F.col(c) == F.col(f"{c}_") for c in cell), F.col("group_a") != F.col("group_b"),
+                       (F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")),
+                       estimated_similarity(F.col("x"), F.col("y")) >= least])
+    return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                               estimated_similarity(F.col("x"), F.col("y")).alias("estimate")).distinct())
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -171,6 +194,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     one document. Rows without an id are kept and have no component. A pair at
     the threshold itself shares no band in one of 200,000 cases.
     """
+    least = similarity / 100 - MARGIN
     sketched = stored(sketches(docs))
     key = ["set_a", "set_b", "n_shingles"]
     filled = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -185,29 +209,30 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         pairs = (pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         return stored(pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
                       .withColumn("estimate", estimated_similarity(F.col("x"), F.col("y")))
-                      .where(F.col("estimate") >= similarity / 100 - MARGIN).select("a", "b", "estimate"))
+                      .where(F.col("estimate") >= least).select("a", "b", "estimate"))
 
     def unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs that earlier links do not connect yet."""
         return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
                 .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
 
-    # The likeliest pair of each document first: most others are then connected and need no check.
-    candidates = likely(buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")))
-    first = stored(candidates.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
-    links = stored(_confirmed(first, docs, similarity))
-    grouped, tried, turn = components(links), first, 0
-    open_ = stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped))
-    while not open_.isEmpty():
-        more = stored(_confirmed(open_, docs, similarity))
-        if not more.isEmpty():
-            links = links.union(more)
+    def settled(candidates: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """``links`` with those among the candidates that join groups, and the groups."""
+        # The likeliest pair of each document first: most others are then connected and need no check.
+        first = stored(candidates.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
+        found = stored(_confirmed(first, docs, similarity))
+        links = found if links is None else links.union(found)
+        grouped = components(links)
+        rest = stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped))
+        if not rest.isEmpty():
+            links = links.union(stored(_confirmed(rest, docs, similarity)))
             grouped = components(links)
-        if turn == HUB_TURNS:
-            break
-        turn += 1
-        tried = tried.union(open_)
-        open_ = stored(likely(_other_hubs(buckets, grouped, turn)).select("a", "b").join(tried, ["a", "b"], "left_anti"))
+        return links, grouped
+
+    links, grouped = settled(likely(buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))))
+    between = _between_groups(buckets, bits, grouped, least)
+    if not between.isEmpty():
+        _, grouped = settled(between, links)
     result = (sketched.join(sets, key, "left").join(grouped.toDF("set_id", "component"), "set_id", "left")
               .withColumn("component_id", F.coalesce("component", "set_id", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id",
