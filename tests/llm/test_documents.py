@@ -84,6 +84,20 @@ def test_repeated_passages_find_a_shared_one_and_cut_the_later(docs, rows):
     assert cut[12] == "" and len(WORD.findall(cut[16])) < 20
 
 
+@pytest.mark.parametrize("holders", [2, 12])
+def test_passage_is_found_though_other_documents_hold_each_of_its_lines(spark, holders):
+    one, two = " ".join(prose(800, 30)), " ".join(prose(801, 30))
+    texts = {i: " ".join(prose(900 + i, 80)) for i in range(100)}
+    for k in range(holders // 2):
+        for i, line in ((2 * k, one), (99 - 2 * k, one), (2 * k + 1, two), (98 - 2 * k, two)):
+            texts[i] += " " + line
+    for i in (50, 60):
+        texts[i] += f" {one} {two}"
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(60, 50)}
+    assert all(r.start <= 81 and r.stop >= 139 for r in found)
+
+
 def test_chain_skips_segments_out_of_order(spark):
     import numpy as np
 
