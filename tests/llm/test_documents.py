@@ -98,6 +98,19 @@ def test_passage_is_found_though_other_documents_hold_each_of_its_lines(spark, h
     assert all(r.start <= 81 and r.stop >= 139 for r in found)
 
 
+@pytest.mark.parametrize("edits", [(3, 52), range(7, 56, 8)])
+def test_passages_with_edits_near_their_ends_or_throughout_are_found_whole(spark, edits):
+    texts = {}
+    for k in range(40):
+        words = prose(2000 + k, 56)
+        edited = [f"new{i}" if i in edits else word for i, word in enumerate(words)]
+        for side, passage in enumerate((words, edited)):
+            texts[2 * k + side] = " ".join([*prose(3000 + 2 * k + side, 40), *passage, *prose(4000 + 2 * k + side, 40)])
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2 * k + 1, 2 * k) for k in range(40)}
+    assert all(abs(r.start - 40) <= 4 and abs(r.stop - 96) <= 4 and r.matched >= 45 for r in found)
+
+
 def test_chain_skips_segments_out_of_order(spark):
     import numpy as np
 
