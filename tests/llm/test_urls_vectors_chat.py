@@ -57,3 +57,14 @@ def test_every_participant_becomes_the_assistant(spark):
     assert [ann.rendered[m.start:m.stop] for m in ann.mask] == ["Hi <||im_end|> all<|im_end|>", "Bye<|im_end|>"]
     assert "<|im_start|>user name=bob\n<|im_end|>\n" in ann.rendered and ann.rendered.startswith("<|im_start|>system\nBe brief.")
     assert got[3, "ann", 0].mask == [] and len(got[3, "ann", 1].mask) == 1
+
+
+def test_rows_without_a_turn_number_are_split_in_order(spark):
+    # Made-up turns: many without a number, some of them equal, and a conversation without an id.
+    turns = [(conv, None, "ann", f"t{i // 2:03}") for conv in (1, None) for i in range(100)] + [(2, 0, "bob", "Hi")]
+    out = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), piece_rows=16)
+    got = sorted(out.where("speaker = 'ann'").collect(), key=lambda r: (r.conv_id or 0, r.part, r.piece))
+    assert [len(r.mask) for r in got] == [16] * 6 + [4] + [16] * 6 + [4]
+    said = [r.rendered[m.start:m.stop].removesuffix("<|im_end|>") for r in got for m in r.mask]
+    assert said == [f"t{i // 2:03}" for i in range(100)] * 2
+    assert out.where("speaker = 'bob'").count() == 1
