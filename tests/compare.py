@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["casos_raw", "casos_csv", "municipios_snapshots", "municipios_fuente", "objetos_lake"]
+TABLES = ["casos_raw", "casos_csv", "municipios_snapshots", "municipios_fuente", "municipios_departamentos",
+          "entregas_fuente", "objetos_lake"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:

@@ -43,6 +43,18 @@ def raw_cases_df(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, RAW_CASE_DDL)
 
 
+def case_rows(spark: SparkSession, cases: list[dict]) -> DataFrame:
+    """Raw rows of made-up cases: the given fields, the others empty. Each is a line of its own
+    file line and, unless told otherwise, a case of its own."""
+    rows = []
+    for i, given in enumerate(cases):
+        values = dict.fromkeys(RAW_CASE_COLUMNS) | {
+            "id_caso": f"c{i}", "columna_extra_date": "2021-01-01", "archivo": "raw/casos/a.csv", "fila": i + 2,
+            "llegada": dt.datetime(2021, 1, 1)} | given
+        rows.append(tuple(values[c] for c in RAW_CASE_COLUMNS))
+    return spark.createDataFrame(rows, RAW_CASE_DDL)
+
+
 def snapshots_df(spark: SparkSession, stamps: list[str] = STAMPS) -> DataFrame:
     rows = [(code, name, pop, s) for s in stamps for code, name, pop in MUNICIPALITIES]
     return spark.createDataFrame(

@@ -249,3 +249,15 @@ def test_current_cases_continue_after_reopening(spark, sf0001, tmp_path):
     again = CurrentCases(spark, str(tmp_path / "t"))
     assert again.merge(raw.limit(5)) == whole
     assert CurrentCases(spark, str(tmp_path / "t")).version == 1
+
+
+def test_jobs_over_empty_tables_return_no_rows(spark, sf0001, tmp_path):
+    from zonelake.plans import dimension, models
+
+    for name in ("casos_raw", "municipios_snapshots", "municipios_fuente"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = [dimension.run_ingest_municipality_snapshot, models.run_outcome_classifier,
+            models.run_municipality_profile_clusters]
+    for job in jobs:
+        rows = job(spark, str(tmp_path))
+        assert rows.isEmpty() and rows.columns == job(spark, sf0001).columns

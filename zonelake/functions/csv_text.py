@@ -28,9 +28,9 @@ def strip_header(line: Column) -> Column:
     return F.regexp_replace(strip_line(line), "^\ufeff", "")
 
 
-def raw_fields(line: Column) -> Column:
-    """The still-quoted field texts of a line, as ``array<string>``."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+def raw_fields(line: Column, sep: str = ",") -> Column:
+    """The still-quoted field texts of a line, as ``array<string>``. ``sep`` is one character."""
+    return F.regexp_extract_all(line, F.lit(_FIELD.replace(",", f"\\x{{{ord(sep):x}}}")), 1)
 
 
 def unquote(field: Column) -> Column:

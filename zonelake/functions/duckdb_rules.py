@@ -39,6 +39,10 @@ def dept_sql(col: str) -> str:
     return f"trim(lower({col}), ' ')"
 
 
+# Ten-year band of an int age column e.
+BAND_SQL = ("CASE WHEN e IS NULL THEN 'desconocida' WHEN e < 0 THEN 'invalida' WHEN e >= 90 THEN '90+' "
+            "ELSE printf('%02d-%02d', e // 10 * 10, e // 10 * 10 + 9) END")
+
 # Trusted rows against the latest snapshot (one CTE named trusted).
 TRUSTED_LATEST_CTE = f"""
 latest AS (

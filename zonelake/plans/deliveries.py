@@ -18,7 +18,7 @@ from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.plans.refined import department_order, summarize_departments
 from zonelake.schema import DECEASED
 from zonelake.session import stored
-from zonelake.sources.tables import raw_cases, snapshots
+from zonelake.sources.tables import raw_cases, sent_files, snapshots
 
 DEPT = "nombre_departamento"
 
@@ -306,14 +306,14 @@ def run_department_summary_latest_status(spark: SparkSession, tables_dir: str) -
     return department_summary_latest_status(raw_cases(spark, tables_dir))
 
 
-_LATEST_PER_CASE_CTE = """
-latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_caso
+# Each case at its latest delivery (one CTE named latest).
+LATEST_PER_CASE_CTE = """latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_caso
                           ORDER BY llegada DESC, archivo DESC, fila DESC) AS rn
                           FROM casos_raw WHERE id_caso IS NOT NULL) WHERE rn = 1)"""
 
 # Reference SQL (DuckDB): department summary over distinct cases at their latest delivery.
 DEPARTMENT_SUMMARY_LATEST_STATUS_SQL = f"""
-WITH {_LATEST_PER_CASE_CTE.strip()}
+WITH {LATEST_PER_CASE_CTE}
 SELECT {dept_sql(DEPT)} AS nombre_departamento, count(*) AS total_casos_por_depto,
        avg({int_sql('edad')}) AS edad_promedio_depto,
        coalesce(avg(CASE WHEN recuperado = 'Recuperado' THEN date_diff('day',
@@ -377,6 +377,48 @@ SELECT archivo, count(*) AS rows, count(DISTINCT fila) AS distinct_lines, count(
 FROM casos_raw GROUP BY 1"""
 
 
+def reconcile_files(raw: DataFrame, sent: DataFrame) -> DataFrame:
+    """The sender's list of files against the lines that landed, one row per file of either.
+
+    A line delivered twice counts once. ``resultado`` names files that never came
+    ('no_recibido'), came without being listed ('no_listado') or without a count to
+    compare ('sin_conteo'), and compares the counts of the rest.
+    """
+    landed = (raw.select(F.col("archivo").alias("_file"), "fila").distinct()
+              .groupBy("_file").agg(F.count("fila").alias("_lines")))
+    both = sent.select("archivo", "registros", "tamano").join(landed, F.col("archivo") == F.col("_file"), "full")
+    lines, counted = F.col("filas"), F.col("registros")
+    result = (F.when(F.col("archivo").isNull(), "no_listado")
+              .when((lines == 0) & (counted.isNull() | (counted != 0)), "no_recibido")
+              .when(counted.isNull(), "sin_conteo")
+              .when(lines == counted, "completo")
+              .when(lines < counted, "incompleto")
+              .otherwise("excedente"))
+    return both.withColumn("filas", F.coalesce("_lines", F.lit(0))).select(
+        F.coalesce("archivo", "_file").alias("archivo"), "registros", "tamano", "filas",
+        (lines - counted).alias("diferencia"), F.when(lines > 0, F.col("tamano") / lines).alias("bytes_por_fila"),
+        result.alias("resultado"))
+
+
+def run_reconcile_case_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, cut-short and unlisted deliveries, from the sender's list of files."""
+    return reconcile_files(raw_cases(spark, tables_dir), sent_files(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): files sent against lines landed.
+RECONCILE_CASE_DELIVERIES_SQL = """
+WITH l AS (SELECT archivo, count(DISTINCT fila) AS filas FROM casos_raw GROUP BY 1),
+j AS (SELECT coalesce(e.archivo, l.archivo) AS archivo, e.archivo IS NOT NULL AS listado, registros, tamano,
+             coalesce(filas, 0) AS filas FROM entregas_fuente e FULL JOIN l ON e.archivo = l.archivo)
+SELECT archivo, registros, tamano, filas, filas - registros AS diferencia,
+       CASE WHEN filas > 0 THEN tamano / filas END AS bytes_por_fila,
+       CASE WHEN NOT listado THEN 'no_listado'
+            WHEN filas = 0 AND registros IS DISTINCT FROM 0 THEN 'no_recibido'
+            WHEN registros IS NULL THEN 'sin_conteo' WHEN filas = registros THEN 'completo'
+            WHEN filas < registros THEN 'incompleto' ELSE 'excedente' END AS resultado
+FROM j"""
+
+
 def dedupe_raw(raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per distinct raw row (all columns equal, NULL equal to NULL).
 

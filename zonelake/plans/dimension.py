@@ -18,10 +18,11 @@ from zonelake.schema import RAW_SNAPSHOTS_PATH, SNAPSHOT_PARTITION
 from zonelake.session import lake_path
 from zonelake.sinks.writers import overwrite_parquet, write_snapshot
 from zonelake.sources.files import read_snapshot_folder
-from zonelake.sources.tables import snapshots, source_municipalities
+from zonelake.sources.tables import municipality_departments, snapshots, source_municipalities
 
 STAMP = SNAPSHOT_PARTITION
 DIMENSION_PATH = "trusted/municipios_dimension"
+INGEST_LOG_PATH = "raw/rds/municipios_ingestas"
 
 
 def stamp_of(instant: dt.datetime) -> str:
@@ -307,9 +308,17 @@ def ingest_snapshot(spark: SparkSession, source: DataFrame, root: str,
 
 
 def run_ingest_municipality_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot the source table into the raw zone and return the new snapshot."""
+    """Snapshot the source table into the raw zone and return the new snapshot.
+
+    The log of ingests gains the stamp and its rows. An empty source gives no snapshot and no rows.
+    """
     root = lake_path(spark, RAW_SNAPSHOTS_PATH)
-    stamp, _ = ingest_snapshot(spark, source_municipalities(spark, tables_dir), root)
+    source = source_municipalities(spark, tables_dir)
+    stamp, rows = ingest_snapshot(spark, source, root)
+    (spark.createDataFrame([(stamp, rows)], f"{STAMP} string, filas bigint")
+     .write.mode("append").parquet(lake_path(spark, INGEST_LOG_PATH)))
+    if not rows:
+        return source.withColumn(STAMP, F.lit(stamp))
     new = spark.read.option("basePath", root).parquet(f"{root}/{STAMP}={stamp}")
     return new.withColumn(STAMP, F.lit(stamp))
 
@@ -351,3 +360,54 @@ SELECT cod_municipio, primer_stamp, poblacion_inicial, poblacion_actual,
        CASE WHEN poblacion_inicial > 0 THEN (poblacion_actual - poblacion_inicial) / poblacion_inicial END
          AS cambio_relativo
 FROM p WHERE last_stamp = (SELECT max(date_ingesta) FROM municipios_snapshots)"""
+
+
+# ------------------------------------------------------------- population drift per department
+
+def department_population_drift(snaps: DataFrame, departments: DataFrame) -> DataFrame:
+    """Population per department in each snapshot against the one before.
+
+    The change counts only municipalities whose population is known in both, so that
+    new, vanished or unknown ones do not pass as growth. Municipalities without a
+    known department form the department NULL.
+    """
+    held = (snaps.where(F.col("cod_municipio").isNotNull())
+            .groupBy(STAMP, "cod_municipio").agg(F.max("poblacion_total").alias("_people")))
+    # Each snapshot stands once as the later and once as the earlier of a pair.
+    pairs = F.explode(F.array(F.struct(F.col(STAMP).alias("later"), F.lit(True).alias("is_later")),
+                              F.struct(F.col("_next").alias("later"), F.lit(False).alias("is_later"))))
+    stamps = _stamp_sequence(snaps)
+    sides = held.join(stamps.select(STAMP, "_next"), STAMP).select("cod_municipio", "_people", pairs.alias("_pair"))
+    per_code = sides.groupBy(F.col("_pair.later").alias("_later"), "cod_municipio").agg(
+        F.max(F.when(~F.col("_pair.is_later"), F.col("_people"))).alias("_before"),
+        F.max(F.when(F.col("_pair.is_later"), F.col("_people"))).alias("_now"))
+    in_both = F.col("_before").isNotNull() & F.col("_now").isNotNull()
+    change = F.sum(F.when(in_both, F.col("_now") - F.col("_before")))
+    before = F.sum(F.when(in_both, F.col("_before")))
+    return (per_code.join(departments.select("cod_municipio", "cod_departamento"), "cod_municipio", "left")
+            .join(stamps.where(F.col("_prev").isNotNull()), F.col("_later") == F.col(STAMP))
+            .groupBy(STAMP, F.col("_prev").alias("previous_stamp"), "cod_departamento")
+            .agg(F.sum("_before").alias("poblacion_previa"), F.sum("_now").alias("poblacion"),
+                 F.count(F.when(in_both, 1)).alias("municipios_comparados"), change.alias("cambio"),
+                 F.when(before != 0, change / before).alias("cambio_relativo")))
+
+
+def run_department_population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population change per department between consecutive snapshots."""
+    return department_population_drift(snapshots(spark, tables_dir), municipality_departments(spark, tables_dir))
+
+
+# Reference SQL (DuckDB): population change per department between consecutive snapshots.
+DEPARTMENT_POPULATION_DRIFT_SQL = """
+WITH t AS (SELECT date_ingesta AS s, lag(date_ingesta) OVER (ORDER BY date_ingesta) AS p
+           FROM (SELECT DISTINCT date_ingesta FROM municipios_snapshots)),
+v AS (SELECT date_ingesta AS s, cod_municipio AS c, max(poblacion_total) AS n FROM municipios_snapshots
+      WHERE cod_municipio IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT t.s, t.p, v.c FROM t JOIN v ON v.s = t.s OR v.s = t.p WHERE t.p IS NOT NULL GROUP BY ALL),
+j AS (SELECT k.*, a.n AS before, b.n AS now, cod_departamento AS dep FROM k
+      LEFT JOIN v a ON a.s = k.p AND a.c = k.c LEFT JOIN v b ON b.s = k.s AND b.c = k.c
+      LEFT JOIN municipios_departamentos m ON m.cod_municipio = k.c)
+SELECT s AS date_ingesta, p AS previous_stamp, dep AS cod_departamento, sum(before) AS poblacion_previa,
+       sum(now) AS poblacion, count(now - before) AS municipios_comparados, sum(now - before) AS cambio,
+       sum(now - before) / nullif(sum(before) FILTER (WHERE now IS NOT NULL), 0) AS cambio_relativo
+FROM j GROUP BY 1, 2, 3"""

@@ -109,14 +109,17 @@ def outcome_classifier(raw: DataFrame, model_path: str) -> OutcomeModel:
     The fitted pipeline is saved to ``model_path`` and scoring uses the saved
     copy: the in-memory model keeps a training summary tied to the session,
     which Spark cannot ship to executors once the session has used
-    ``observe``.
+    ``observe``. Without a labelled training case there is no model, and every
+    case scores 0.5.
     """
     examples = stored(outcome_examples(raw))
     train = examples.where((F.col("fold") == "train") & F.col("label").isNotNull())
-    outcome_pipeline().fit(train).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
-    scored = model.transform(examples).withColumn(
-        "p_fallecido", vector_to_array("probability")[1])
+    if train.isEmpty():
+        scored = examples.withColumn("p_fallecido", F.lit(0.5))
+    else:
+        outcome_pipeline().fit(train).write().overwrite().save(model_path)
+        scored = PipelineModel.load(model_path).transform(examples).withColumn(
+            "p_fallecido", vector_to_array("probability")[1])
     scores = stored(scored.select("id_caso", "fold", "label", "p_fallecido"))
     test = scores.where((F.col("fold") == "test") & F.col("label").isNotNull())
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("d")).first()
@@ -180,9 +183,11 @@ def municipality_features(trusted: DataFrame) -> DataFrame:
 
 
 def municipality_profiles(trusted: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """KMeans clusters of municipality profiles (features standardised)."""
+    """KMeans clusters of municipality profiles (features standardised); no rows without a matched case."""
     feats = stored(municipality_features(trusted))
     filled = feats.na.fill(0.0, subset=PROFILE_FEATURES).na.fill(0, subset=["mes_pico"])
+    if filled.isEmpty():
+        return filled.withColumn("cluster", F.lit(0))
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed)

@@ -111,10 +111,11 @@ def run_municipality_key_match(spark: SparkSession, tables_dir: str) -> DataFram
     return key_match(raw_cases(spark, tables_dir), snapshots(spark, tables_dir))
 
 
-_CLEAN_CODE_SQL = ("CASE WHEN regexp_matches(regexp_replace(regexp_replace(regexp_replace({c}, "
-                   "'^\\s+|\\s+$', '', 'g'), '\\.0$', ''), '^0+', ''), '^\\d+$') THEN "
-                   "regexp_replace(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
-                   "'\\.0$', ''), '^0+', '') END")
+# A cleaned municipality code (DuckDB); {c} stands for the raw code.
+CLEAN_CODE_SQL = ("CASE WHEN regexp_matches(regexp_replace(regexp_replace(regexp_replace({c}, "
+                  "'^\\s+|\\s+$', '', 'g'), '\\.0$', ''), '^0+', ''), '^\\d+$') THEN "
+                  "regexp_replace(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+                  "'\\.0$', ''), '^0+', '') END")
 _LATEST_CODES_CTE = """
 codes AS (SELECT DISTINCT CAST(cod_municipio AS VARCHAR) AS c FROM municipios_snapshots
           WHERE date_ingesta = (SELECT max(date_ingesta) FROM municipios_snapshots) AND cod_municipio IS NOT NULL)"""
@@ -125,7 +126,7 @@ WITH {_LATEST_CODES_CTE.strip()},
 r AS (SELECT codigo_dane_municipio AS code, count(*) AS rows FROM casos_raw GROUP BY 1),
 o AS (SELECT r.*, CASE WHEN code IS NULL THEN 'null_code'
                        WHEN code IN (SELECT c FROM codes) THEN 'matched'
-                       WHEN {_CLEAN_CODE_SQL.format(c='code')} IN (SELECT c FROM codes) THEN 'fixable'
+                       WHEN {CLEAN_CODE_SQL.format(c='code')} IN (SELECT c FROM codes) THEN 'fixable'
                        ELSE 'unmatched' END AS outcome FROM r)
 SELECT outcome, sum(rows) AS rows, count(code) AS distinct_codes FROM o GROUP BY 1"""
 
@@ -157,8 +158,8 @@ r AS (SELECT codigo_dane_municipio, count(*) AS rows,
              coalesce(list_sort(list_distinct(list(cod_divipola_depto) FILTER (WHERE cod_divipola_depto IS NOT NULL))),
                       []::VARCHAR[]) AS departments
       FROM casos_raw WHERE codigo_dane_municipio IS NOT NULL GROUP BY 1)
-SELECT codigo_dane_municipio, rows, {_CLEAN_CODE_SQL.format(c='codigo_dane_municipio')} AS cleaned,
-       coalesce({_CLEAN_CODE_SQL.format(c='codigo_dane_municipio')} IN (SELECT c FROM codes), false)
+SELECT codigo_dane_municipio, rows, {CLEAN_CODE_SQL.format(c='codigo_dane_municipio')} AS cleaned,
+       coalesce({CLEAN_CODE_SQL.format(c='codigo_dane_municipio')} IN (SELECT c FROM codes), false)
          AS cleaned_matches, departments
 FROM r WHERE codigo_dane_municipio NOT IN (SELECT c FROM codes)"""
 

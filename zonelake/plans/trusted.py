@@ -8,6 +8,8 @@ trusted row (so a duplicated code in the source multiplies its cases).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.functions.duckdb_rules import TRUSTED_ALL_SNAPSHOTS_CTE, TRUSTED_LATEST_CTE
@@ -24,9 +26,10 @@ TRUSTED_CASES_SQL = f"WITH {TRUSTED_LATEST_CTE.strip()} SELECT * FROM trusted"
 TRUSTED_CASES_ALL_SNAPSHOTS_SQL = f"WITH {TRUSTED_ALL_SNAPSHOTS_CTE.strip()} SELECT * FROM trusted"
 
 
-def clean_cases(raw: DataFrame) -> DataFrame:
-    """The 11 fact columns of the trusted table, typed and cleaned."""
+def clean_cases(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 11 fact columns of the trusted table, typed and cleaned, behind the columns to ``keep``."""
     return raw.select(
+        *keep,
         code_text("codigo_dane_municipio").alias("codigo_dane_municipio"),
         lenient_date("fecha_notificacion").alias("fecha_notificacion"),
         department_name("nombre_departamento").alias("nombre_departamento"),
@@ -52,9 +55,12 @@ def build_trusted(raw: DataFrame, snaps: DataFrame, snapshots_used: str = "lates
     return build_trusted_with(raw, join_attributes(dim, known_rows=rows))
 
 
-def build_trusted_with(raw: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Trusted rows against dimension attributes prepared with ``join_attributes``."""
-    return enrich_with(clean_cases(raw), attrs).select(*TRUSTED_COLUMNS)
+def build_trusted_with(raw: DataFrame, attrs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trusted rows against dimension attributes prepared with ``join_attributes``.
+
+    Raw columns named in ``keep`` stay in front of them.
+    """
+    return enrich_with(clean_cases(raw, keep), attrs).select(*keep, *TRUSTED_COLUMNS)
 
 
 def trusted_rows(spark: SparkSession, tables_dir: str, snapshots_used: str = "latest") -> DataFrame:

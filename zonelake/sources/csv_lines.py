@@ -88,23 +88,26 @@ def run_validate_csv_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     return width_report(csv_lines(spark, tables_dir))
 
 
+def name_fields(lines: DataFrame) -> DataFrame:
+    """Raw case rows from split lines with their file's ``folder_date``, fields named by position.
+
+    Empty fields are NULL; missing ones too. Under a ``date=D`` folder D is the delivery date.
+    """
+    cols = [empty_to_null(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(DELIVERED_FIELDS)]
+    return lines.select("archivo", "fila", *cols[:-1],
+                        F.coalesce("folder_date", cols[-1]).alias(DELIVERED_FIELDS[-1]))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Raw case rows from the lines of accepted files, fields named by position.
 
     Short lines are padded with NULLs and long ones cut to the header's width;
-    empty fields are NULL; a header repeated inside a file is data. Under a
-    ``date=D`` folder a 23-field file takes D as its delivery date. Files of any
-    other width give no rows.
+    a header repeated inside a file is data. Files of any other width give no rows.
     """
-    accepted = file_widths(lines).where(F.col("status") == "ok").select(
-        "archivo", "header_fields", "folder_date")
+    accepted = file_widths(lines).where(F.col("status") == "ok").select("archivo", "folder_date")
     # One row per file: broadcast when the file count allows, so a file holding
     # a large share of all lines is never gathered into one join partition.
-    rows = data_lines(lines).join(broadcast_if_small(accepted), "archivo")
-    cols = [empty_to_null(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)]
-    extra = F.when(F.col("header_fields") == len(DELIVERED_FIELDS),
-                   empty_to_null(F.get(F.col("fields"), len(RAW_FIELDS)))).otherwise(F.col("folder_date"))
-    return rows.select("archivo", "fila", *cols, extra.alias(DELIVERED_FIELDS[-1]))
+    return name_fields(data_lines(lines).join(broadcast_if_small(accepted), "archivo"))
 
 
 def run_parse_case_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

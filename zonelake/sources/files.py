@@ -6,31 +6,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.schema import DELIVERED_FIELDS, SNAPSHOT_PARTITION
+from zonelake.functions.csv_text import raw_fields, strip_header
+from zonelake.schema import DELIVERED_FIELDS, RAW_FIELDS, SNAPSHOT_PARTITION
+from zonelake.session import stored
+from zonelake.sources.csv_lines import delivery_folder_date
 from zonelake.sources.tables import WidthError
 
+# File names that an error message lists.
+NAMED_FILES = 100
+
+
+def header_widths(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Each text file under ``path`` with the number of fields in its first line.
+
+    One pass over the text; only first lines leave the scan. Empty files are not listed.
+    """
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("archivo"), "value",
+                     F.monotonically_increasing_id().alias("_order")))
+    first = lines.groupBy("archivo").agg(F.min_by("value", "_order").alias("_header"))
+    return first.select("archivo", F.size(raw_fields(strip_header(F.col("_header")), sep)).alias("campos"))
+
 
 def read_case_csv(spark: SparkSession, path: str, sep: str = ",",
                   escape: str | None = None) -> DataFrame:
-    """Delivered case CSV files with a header, every field as text, named by position.
+    """A folder of delivered case CSV files with headers, every field as text, named by position.
 
-    Files carry 24 fields, or 23 under a ``date=...`` folder whose value partition
-    discovery appends as the 24th. Header labels are free-form, so they are
-    replaced by position; any other width is an error. No type inference, so the
-    files are read once.
+    Files carry 24 fields, or 23 under a ``date=...`` folder; that folder's value is
+    the delivery date of its files. Both kinds may lie side by side. The header of
+    every file is checked first: if any file has another width, nothing is read and
+    the error names the files. Header labels are free-form and not used.
     """
-    reader = spark.read.options(header=True, sep=sep, inferSchema=False)
+    in_dated_folder = delivery_folder_date(F.col("archivo")).isNotNull()
+    misfits = stored(header_widths(spark, path, sep).where(
+        (F.col("campos") != len(DELIVERED_FIELDS)) & ~((F.col("campos") == len(RAW_FIELDS)) & in_dated_folder)))
+    found = misfits.count()
+    if found:
+        named = [f"{r.archivo} ({r.campos})" for r in misfits.orderBy("archivo").limit(NAMED_FILES).collect()]
+        raise WidthError(f"{found} files do not have {len(DELIVERED_FIELDS)} fields, or {len(RAW_FIELDS)} under a "
+                         f"date= folder: {', '.join(named)}{', ...' if found > len(named) else ''}")
+    reader = (spark.read.schema(", ".join(f"{name} string" for name in DELIVERED_FIELDS))
+              .options(header=True, sep=sep, recursiveFileLookup=True))
     if escape is not None:
         reader = reader.option("escape", escape)
-    df = reader.csv(path)
-    if len(df.columns) != len(DELIVERED_FIELDS):
-        raise WidthError(f"expected {len(DELIVERED_FIELDS)} fields, found {len(df.columns)}")
-    return df.toDF(*DELIVERED_FIELDS)
-
-
-def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet dataset folder; an unreadable or missing path raises."""
-    return spark.read.parquet(path)
+    folder_date = delivery_folder_date(F.col("_metadata.file_path"))
+    return reader.csv(path).select(
+        *RAW_FIELDS, F.coalesce(folder_date, DELIVERED_FIELDS[-1]).alias(DELIVERED_FIELDS[-1]))
 
 
 def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -78,5 +100,5 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
                            properties=properties)
 
 
-__all__ = ["read_case_csv", "read_parquet_folder", "read_snapshot_folder", "file_listing",
+__all__ = ["header_widths", "read_case_csv", "read_snapshot_folder", "file_listing",
            "data_files", "read_data_files", "read_jdbc_table"]

@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding ``<name>.parquet`` for each dataset
 (``casos_raw``, ``casos_csv``, ``municipios_snapshots``, ``municipios_fuente``,
-``objetos_lake``). Column pruning and filters reach the Parquet scan.
+``municipios_departamentos``, ``entregas_fuente``, ``objetos_lake``). Column pruning and filters reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -44,6 +44,14 @@ def source_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "municipios_fuente")
 
 
+def municipality_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "municipios_departamentos")
+
+
+def sent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "entregas_fuente")
+
+
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "casos_csv")
 
