@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import SUMMARY_LATEST, raw_cases_df, snapshots_df
+from fixtures import SUMMARY_LATEST, case_rows, raw_cases_df, snapshots_df
 from zonelake.plans import dimension, incremental, refined, upsert
 from zonelake.plans.trusted import build_trusted
 from zonelake.schema import REFINED_DEPARTMENT_PATH
@@ -106,6 +106,17 @@ def test_incremental_load_survives_a_stop(spark, lake, tables):
     assert got == want
 
 
+def test_each_batch_reads_only_its_own_rows(spark, lake, tables):
+    raw = raw_cases(spark, tables)
+    loader = incremental.IncrementalLoader(spark, f"{lake}/inc", batches=3)
+    plan = loader.plan_batches(raw)
+    dealt = loader.deal_rows(raw, plan)
+    assert dealt.count() == raw.count() and plan.select("_batch").distinct().count() == 3
+    for k in range(3):
+        files = dealt.where(F.col("_batch") == k).inputFiles()
+        assert files and all(f"/_batch={k}/" in f for f in files)
+
+
 def test_upsert_is_order_free_and_idempotent(spark, lake, tables):
     raw = raw_cases(spark, tables)
     files = [r.archivo for r in raw.select("archivo").distinct().orderBy("archivo").collect()]
@@ -239,16 +250,66 @@ def test_dimension_merge_twice_changes_nothing(spark, tables):
     assert once.count() == once.select("cod_municipio").distinct().count()
 
 
-def test_current_cases_continue_after_reopening(spark, sf0001, tmp_path):
+def _files(root) -> set[str]:
+    return {str(p) for p in root.rglob("*.parquet")}
+
+
+def test_merge_rewrites_only_what_it_changes(spark, tmp_path):
     from zonelake.plans.upsert import CurrentCases
+
+    def delivery(day: int, ids, outcome: str):
+        import datetime as dt
+
+        return case_rows(spark, [{"id_caso": f"{i}", "recuperado": outcome, "archivo": f"{day}.csv",
+                                  "llegada": dt.datetime(2021, 1, day)} for i in ids])
+
+    table = CurrentCases(spark, str(tmp_path), buckets=8)
+    assert table.current().isEmpty() and table.merge(delivery(1, [], "Activo")) == []
+    first = delivery(2, range(200), "Activo")
+    assert table.merge(first) == list(range(8))
+    files = _files(tmp_path)
+    # Merged again, or merged late, a delivery changes and writes nothing.
+    assert table.merge(first) == [] == table.merge(delivery(1, range(200), "Recuperado"))
+    assert _files(tmp_path) == files
+
+    # A table opened anew goes on from there. One changed case rewrites one bucket.
+    again = CurrentCases(spark, str(tmp_path))
+    changed = again.merge(delivery(3, [7], "Fallecido"))
+    new = _files(tmp_path) - files
+    assert len(changed) == 1 and all(f"bucket={changed[0]}/" in f for f in new if "/data/" in f)
+    assert {tuple(r) for r in again.current().select("id_caso", "recuperado").collect()} == {
+        (str(i), "Fallecido" if i == 7 else "Activo") for i in range(200)}
+
+    # Further merges of the same case replace the version before last.
+    for day in (4, 5, 6):
+        assert again.merge(delivery(day, [7], f"day {day}")) == changed
+    assert len({f.rpartition("/")[0] for f in _files(tmp_path) if f"bucket={changed[0]}/" in f}) == 2
+    assert again.current().where("id_caso = '7'").first().recuperado == "day 6"
+
+
+def test_merge_stopped_before_its_commit_changes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    from zonelake.plans import upsert
     from zonelake.sources.tables import raw_cases
 
     raw = raw_cases(spark, sf0001)
-    CurrentCases(spark, str(tmp_path / "t")).merge(raw)
-    whole = CurrentCases(spark, str(tmp_path / "t")).current().count()
-    again = CurrentCases(spark, str(tmp_path / "t"))
-    assert again.merge(raw.limit(5)) == whole
-    assert CurrentCases(spark, str(tmp_path / "t")).version == 1
+    table = upsert.CurrentCases(spark, str(tmp_path), buckets=4)
+    table.merge(raw.where("fila % 2 = 0"))
+    before = sorted(map(str, table.current().collect()))
+
+    write = upsert.overwrite_partitions
+
+    def stop(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "overwrite_partitions", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.merge(raw)
+    monkeypatch.undo()
+    reopened = upsert.CurrentCases(spark, str(tmp_path))
+    assert sorted(map(str, reopened.current().collect())) == before
+    reopened.merge(raw)
+    assert reopened.current().count() == raw.select("id_caso").dropna().distinct().count()
 
 
 def test_jobs_over_empty_tables_return_no_rows(spark, sf0001, tmp_path):

@@ -14,8 +14,10 @@ is never chosen again.
 
 Choosing batches never collects file names to the driver or sorts the file
 list in one task: pending files are bucketed into batches by arrival-time
-quantiles once per run, and each batch's names go into a semi-join with the raw
-rows, broadcast if their size allows it.
+quantiles once per run.
+
+The raw table is read once per run: the pending rows, with only the columns that the
+trusted table needs, are dealt into one folder per batch, and each batch reads its own.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from zonelake.operators.enrich import broadcast_if_small, join_attributes, latest_snapshot
 from zonelake.plans.trusted import build_trusted_with
-from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_DDL
+from zonelake.schema import TRUSTED_COLUMNS, TRUSTED_DDL, TRUSTED_FACTS
 from zonelake.session import lake_path, source_tag, stored
 from zonelake.sinks.writers import overwrite_partitions
 from zonelake.sources.tables import raw_cases, snapshots
@@ -111,20 +113,26 @@ class IncrementalLoader:
         sizes = {r["_batch"]: r["n"] for r in plan.groupBy("_batch").agg(F.count(F.lit(1)).alias("n")).collect()}
         if not sizes:
             return []
+        last = sorted(sizes)[:max_batches][-1]
+        dealt = self.deal_rows(raw, plan.where(F.col("_batch") <= last))
         attrs = join_attributes(latest_snapshot(snaps))
         first_id = self.next_batch_id()
         done: list[BatchResult] = []
-        for k in sorted(sizes):
-            if max_batches is not None and len(done) >= max_batches:
-                break
-            files = broadcast_if_small(plan.where(F.col("_batch") == k).select("archivo"))
+        for k in sorted(sizes)[:max_batches]:
+            files = plan.where(F.col("_batch") == k).select("archivo")
             batch_id = first_id + len(done)
-            rows = build_trusted_with(raw.join(files, "archivo", "left_semi"), attrs)
+            rows = build_trusted_with(dealt.where(F.col("_batch") == k), attrs)
             written = self._overwrite_batch(rows, self.data_path, batch_id)
             self._overwrite_batch(files, self.log_path, batch_id)
             done.append(BatchResult(batch_id, int(sizes[k]), written))
         return done
 
+    def deal_rows(self, raw: DataFrame, plan: DataFrame) -> DataFrame:
+        """The planned files' rows, stored by batch. Spark splits or joins the parts of a
+        batch by size, so neither a large file nor many small batches matter."""
+        rows = raw.select("archivo", *TRUSTED_FACTS).join(broadcast_if_small(plan), "archivo").drop("archivo")
+        return stored(rows.hint("rebalance", "_batch"), by="_batch")
+
     def _overwrite_batch(self, df: DataFrame, path: str, batch_id: int) -> int:
         return overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 

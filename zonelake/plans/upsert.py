@@ -5,18 +5,14 @@ The target holds one row per case id: the version with the greatest
 winner is a maximum, merging deliveries in any order, or one delivery twice,
 gives the same table.
 
-Each merge writes a new version folder (copy-on-write, so a merge never
-overwrites the files it reads). The target is never shuffled when the delivery
-is small: the delivery is reduced to one row per id, size-checked, and
-broadcast into joins against the target: one that finds which delivery rows
-are older than what the target holds, one that drops the target rows the
-winners replace. Large deliveries fall
-back to sort-merge joins.
+Case ids are dealt into hash buckets. A merge reads only the buckets of the ids it
+brings and rewrites only those in which something changes, so its cost follows the
+delivery, not the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.functions.duckdb_rules import date_sql, dept_sql, int_sql
@@ -24,7 +20,7 @@ from zonelake.functions.rules import code_text, department_name, lenient_date, l
 from zonelake.operators.enrich import BROADCAST_MAX_ROWS
 from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.session import lake_path, source_tag, stored
-from zonelake.sinks.writers import overwrite_parquet
+from zonelake.sinks.writers import overwrite_partitions
 from zonelake.sources.tables import raw_cases
 
 UPSERT_PATH = "trusted/casos_actuales"
@@ -33,6 +29,11 @@ ORDER = ["llegada", "archivo", "fila"]
 CURRENT_COLUMNS = ["id_caso", "llegada", "archivo", "codigo_dane_municipio", "fecha_notificacion",
                    "nombre_departamento", "edad", "recuperado", "estado", "sexo",
                    "fecha_diagnostico", "fecha_recuperacion", "fecha_muerte"]
+PARTITIONS = ["slot", "bucket"]
+DATA_DDL = ("id_caso string, llegada timestamp, archivo string, fila bigint, codigo_dane_municipio string, "
+            "fecha_notificacion date, nombre_departamento string, edad int, recuperado string, estado string, "
+            "sexo string, fecha_diagnostico string, fecha_recuperacion string, fecha_muerte string, slot int, bucket int")
+MANIFEST_DDL = "version int, slots array<int>"
 
 # Reference SQL (DuckDB): each case id at its newest delivery, cleaned.
 UPSERT_TRUSTED_CASES_SQL = f"""
@@ -61,62 +62,72 @@ def current_version_rows(raw: DataFrame) -> DataFrame:
         "recuperado", "estado", "sexo", "fecha_diagnostico", "fecha_recuperacion", "fecha_muerte")
 
 
-def merge_delivery(target: DataFrame | None, delivery_raw: DataFrame,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The target after merging one delivery: newer versions replace older ones.
-
-    The delivery's per-id reduction is checkpointed once (it feeds three
-    joins). When its row count is within the broadcast bound, it and the id
-    sets derived from it, which can only be smaller, are broadcast, so the
-    target is scanned twice and never shuffled.
-    """
-    incoming = stored(current_version_rows(delivery_raw))
-    if target is None:
-        return incoming
-    small = incoming.count() <= max_broadcast_rows
-    hint = F.broadcast if small else (lambda df: df)
-    order_key = F.struct(*[F.col(c) for c in ORDER])
-    held = target.select(KEY, order_key.alias("_held"))
-    # Ids where the target already holds a version at least as new.
-    stale = (held.join(hint(incoming.select(KEY, order_key.alias("_new"))), KEY)
-             .where(F.col("_new") <= F.col("_held")).select(KEY))
-    winners = incoming.join(hint(stale), KEY, "left_anti")
-    kept = target.join(hint(winners.select(KEY)), KEY, "left_anti")
-    return kept.unionByName(winners)
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 class CurrentCases:
-    """A current-cases table stored as numbered versions under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = self._last_version()
+    """A current-cases table in hash buckets, of which a merge rewrites only those it changes.
 
-    def _last_version(self) -> int:
-        """The newest version whose write was completed, or -1."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
-        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-        return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found), default=-1)
+    Below ``root`` lie the rows, in ``data/slot=S/bucket=B``, and the manifest, whose newest
+    version names the slot that is current for each bucket. A merge writes its buckets into
+    their other slot and then adds a manifest version in one file, which is the commit. A
+    merge that stops before it leaves the table as it was. The slot written replaces
+    the version before last, so at most two versions of a bucket exist.
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
-    def table(self) -> DataFrame | None:
-        return None if self.version < 0 else self.spark.read.parquet(self.path(self.version))
+    One process may merge at a time. ``buckets`` counts for a new table only; choose
+    it so that a bucket holds some hundred megabytes.
+    """
 
-    def merge(self, delivery_raw: DataFrame) -> int:
-        """Merge one delivery and write the next version; returns its row count."""
-        merged = merge_delivery(self.table(), delivery_raw)
-        rows = overwrite_parquet(merged, self.path(self.version + 1))
-        self.version += 1
-        return rows
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+        self.spark = spark
+        self.data, self.manifest = f"{root.rstrip('/')}/data", f"{root.rstrip('/')}/manifest"
+        # Appending nothing sets up a new table and leaves an existing one alone.
+        spark.createDataFrame([], MANIFEST_DDL).write.mode("append").parquet(self.manifest)
+        spark.createDataFrame([], DATA_DDL).write.mode("append").parquet(self.data, partitionBy=PARTITIONS)
+        newest = spark.read.schema(MANIFEST_DDL).parquet(self.manifest).orderBy(F.desc("version")).first()
+        self.version, self.slots = (newest["version"], newest["slots"]) if newest else (-1, [0] * buckets)
+
+    def rows(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or only of some. Other folders are not read."""
+        wanted = range(len(self.slots)) if buckets is None else buckets
+        current = F.lit(False)
+        for slot in (0, 1):
+            held = [b for b in wanted if self.slots[b] == slot]
+            if held:
+                current = current | ((F.col("slot") == slot) & F.col("bucket").isin(held))
+        return self.spark.read.schema(DATA_DDL).parquet(self.data).where(current).drop("slot")
+
+    def merge(self, delivery_raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> list[int]:
+        """Merge one delivery: newer rows replace older ones. Returns the buckets rewritten.
+
+        A delivery without news writes nothing. One within the broadcast bound is
+        sent to the buckets it touches, so these are never shuffled for the comparison.
+        """
+        incoming = stored(current_version_rows(delivery_raw).withColumn("bucket", bucket_of(KEY, len(self.slots))))
+        rows, touched = incoming.agg(F.count(F.lit(1)), F.collect_set("bucket")).first()
+        hint = F.broadcast if rows <= max_broadcast_rows else (lambda df: df)
+        version = F.struct(*ORDER)
+        offered = incoming.select(F.col(KEY).alias("_key"), version.alias("_offered"))
+        # Ids for which the table already has a row at least as new.
+        stale = (self.rows(touched).select(KEY, version.alias("_held"))
+                 .join(hint(offered), F.col(KEY) == F.col("_key")).where(F.col("_held") >= F.col("_offered")).select(KEY))
+        winners = stored(incoming.join(hint(stale), KEY, "left_anti").select(*incoming.columns))
+        changed = sorted(winners.agg(F.collect_set("bucket")).first()[0])
+        if changed:
+            kept = self.rows(changed).join(hint(winners.select(KEY)), KEY, "left_anti")
+            slots = [1 - s if b in changed else s for b, s in enumerate(self.slots)]
+            slot = F.get(F.array(*map(F.lit, slots)), F.col("bucket"))
+            overwrite_partitions(kept.unionByName(winners).withColumn("slot", slot).hint("rebalance", "bucket"),
+                                 self.data, PARTITIONS)
+            (self.spark.createDataFrame([(self.version + 1, slots)], MANIFEST_DDL).coalesce(1)
+             .write.mode("append").parquet(self.manifest))
+            self.version, self.slots = self.version + 1, slots
+        return changed
 
     def current(self) -> DataFrame:
-        t = self.table()
-        if t is None:
-            raise ValueError("nothing merged yet")
-        return t.select(*CURRENT_COLUMNS)
+        """One row per case id: its newest version."""
+        return self.rows().select(*CURRENT_COLUMNS)
 
 
 def run_upsert_trusted_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

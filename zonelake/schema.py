@@ -35,6 +35,9 @@ TRUSTED_COLUMNS = [
     "poblacion_total",
 ]
 
+# Those of them that come from the case row; the others come from the municipality.
+TRUSTED_FACTS = TRUSTED_COLUMNS[:11]
+
 TRUSTED_DDL = (
     "codigo_dane_municipio string, fecha_notificacion date, nombre_departamento string, "
     "edad int, recuperado string, estado string, sexo string, tipo_contagio string, "

@@ -32,16 +32,17 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, by: str | None = None) -> DataFrame:
     """``df`` written to the shared working folder as Parquet and read back.
 
     Cuts the lineage, so a lost executor costs no earlier work. Unlike
     ``checkpoint()`` the plan runs once, later passes read only the columns they
     need, small files share a task, and the optimizer knows the table's size.
-    Column names must be distinct.
+    Column names must be distinct. With ``by``, rows lie in one folder for each value
+    of that column, so a filter on it reads no others.
     """
     path = f"{work_dir(df.sparkSession)}/stored/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

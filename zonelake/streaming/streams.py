@@ -10,8 +10,8 @@ where it left off:
 * ``department_summary_stream`` keeps the summary's aggregation state in the
   checkpoint and replaces the refined table with the full summary after every
   micro-batch.
-* ``first_seen_stream`` passes on only the first row of each case id; its own
-  table tells which ids are known, so no rows are kept in memory.
+* ``first_seen_stream`` passes on only the first row of each case id; which ids
+  are known is state on disk, of which a micro-batch reads only its own ids.
 * ``report_day_counts_stream`` counts cases per department and report day,
   closing a day once the event-time watermark passes it and dropping rows that
   arrive later than the allowance.
@@ -19,13 +19,15 @@ where it left off:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonelake.functions.rules import counted_recovery_days, department_name, lenient_date
 from zonelake.operators.enrich import latest_snapshot, left_enrich
-from zonelake.operators.latest import first_delivery_per_case
 from zonelake.plans.trusted import clean_cases
 from zonelake.schema import RAW_CASE_DDL, TRUSTED_COLUMNS
 
@@ -53,6 +55,21 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of the executors' memory.
+
+    A stream copies the session's settings when it starts; the session itself keeps its own.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def trusted_stream(raw_stream: DataFrame, snaps: DataFrame, sink: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Append the trusted rows of each arriving raw row to a Parquet table.
@@ -92,25 +109,33 @@ def first_seen_stream(raw_stream: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Only the first row of each non-NULL case id: least (llegada, archivo, fila).
 
-    Each micro-batch is reduced to its first row per id; ids that earlier
-    micro-batches wrote are dropped, and the rest becomes the folder
-    ``sink/micro_batch=N``. A replayed micro-batch reads only folders before its
-    own and rewrites that, so nothing is emitted twice or lost.
+    The stream's state holds each id's first row and the times of the micro-batches
+    that saw it first and last. An id whose two times are equal is new, and its row is
+    passed on into the folder ``sink/micro_batch=N``. Spark keeps the state on disk
+    and reads only what a micro-batch touches, however many ids are known. A replayed
+    micro-batch has its old time and state and rewrites its folder, so nothing is
+    emitted twice or lost.
 
     Rows must arrive in order of ``llegada`` from one micro-batch to the next;
     within one, any order will do.
     """
-    columns = raw_stream.columns
+    order = ["llegada", "archivo", "fila"]
+    row = F.struct(*order, *[c for c in raw_stream.columns if c not in order])
+    # One time for all rows of a micro-batch.
+    seen = raw_stream.where(F.col("id_caso").isNotNull()).select(
+        "id_caso", row.alias("_row"), F.current_timestamp().alias("_seen"))
+    ids = seen.groupBy("id_caso").agg(F.min("_row").alias("_row"), F.min("_seen").alias("_first"),
+                                      F.max("_seen").alias("_last"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = first_delivery_per_case(batch).select(*columns)
-        if batch_id > 0:
-            known = batch.sparkSession.read.parquet(sink).where(F.col("micro_batch") < batch_id)
-            new = new.join(known.select("id_caso"), "id_caso", "left_anti").select(*columns)
-        new.write.mode("overwrite").parquet(f"{sink}/micro_batch={batch_id}")
+        (batch.where(F.col("_first") == F.col("_last"))
+         .select(*[F.col("_row")[c].alias(c) for c in raw_stream.columns])
+         .write.mode("overwrite").parquet(f"{sink}/micro_batch={batch_id}"))
 
-    writer = raw_stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    writer = (ids.writeStream.outputMode("update").foreachBatch(append_new)
+              .option("checkpointLocation", checkpoint))
+    with state_on_disk(raw_stream.sparkSession):
+        return _run(writer, available_now)
 
 
 def first_seen_rows(spark: SparkSession, sink: str) -> DataFrame:
