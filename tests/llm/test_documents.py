@@ -223,3 +223,30 @@ def test_empty_tables(spark):
     assert packing.pack_pieces(spark.createDataFrame([], packing.PIECES)).count() == 0
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, size long, group string")).count() == 0
     assert toxicity.learn_grammar(none, spark.createDataFrame([], "doc_id long, toxic int")).score("fine") < 0.5
+
+
+def test_passage_is_found_though_others_hold_its_lines_and_a_word_differs(spark):
+    lines = [" ".join(prose(810 + k, 12)) for k in range(5)]
+    texts = {i: " ".join(prose(950 + i, 80)) for i in range(100)}
+    for k, line in enumerate(lines):
+        for i in (*range(k, 30, 5), *range(70 + k, 100, 5)):
+            texts[i] += " " + line
+    passage = " ".join(lines)
+    texts[50] += " " + passage
+    texts[60] += " " + " ".join("changed" if i == 30 else word for i, word in enumerate(passage.split()))
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, r.start, r.stop, r.matched) for r in found} == {(60, 50, 80, 140, 59)}
+
+
+def test_two_passages_apart_are_not_lost_as_one_loose_chain():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    one, two, *other = (rng.integers(1, 1 << 62, n).astype(np.uint64) for n in (60, 70, 90, 90, 30, 40))
+    late = passages.Text(2, np.concatenate([other[2], one, other[0], two]))
+    early = passages.Text(1, np.concatenate([one, other[1], two, other[3]]))
+    assert sorted(tuple(map(int, row)) for row in passages.compare(late, early)) == [
+        (2, 30, 90, 1, 0, 60, 60), (2, 180, 250, 1, 150, 220, 70)]
+    lines = np.tile(one[:9], 30)     # one line, again and again
+    repeated = list(passages.compare(passages.Text(2, lines), passages.Text(1, np.concatenate([other[2], lines]))))
+    assert sum(int(row[2] - row[1]) for row in repeated) >= 260
