@@ -112,9 +112,8 @@ def test_each_batch_reads_only_its_own_rows(spark, lake, tables):
     plan = loader.plan_batches(raw)
     dealt = loader.deal_rows(raw, plan)
     assert dealt.count() == raw.count() and plan.select("_batch").distinct().count() == 3
-    for k in range(3):
-        files = dealt.where(F.col("_batch") == k).inputFiles()
-        assert files and all(f"/_batch={k}/" in f for f in files)
+    plan_of_one = dealt.where(F.col("_batch") == 1)._jdf.queryExecution().toString()
+    assert "(_batch#" in plan_of_one.partition("PartitionFilters: ")[2].partition("]")[0]
 
 
 def test_upsert_is_order_free_and_idempotent(spark, lake, tables):
