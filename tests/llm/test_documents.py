@@ -28,7 +28,8 @@ def rows():
     edited[40] = "changed"
     shared = " ".join(prose(99, 60))
     texts = [*base, base[3], base[3].upper(), " ".join(edited), f"{base[5]} {shared}", f"{shared}\n{base[6]}",
-             None, "", " \t\n", "one two", "One two", "é ü\u00a0x", "line\n" * 50, " ".join(prose(70, 20_000)), "w " * 90]
+             None, "", " \t\n", "one two", "One two", "é ü\u00a0x", "line\n" * 50, " ".join(prose(70, 20_000)), "w " * 90,
+             "one<|endoftext|> two <|endoftext|>"]
     return [(i, t, None if i % 5 == 4 else f"s{i % 3}", "en") for i, t in enumerate(texts)]
 
 
@@ -173,7 +174,6 @@ def test_packing_places_every_token_once(docs, rows):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer files")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     ids = {i: np.array(encoder.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t, *_ in rows}
     read, sequences = Counter(), defaultdict(list)
     for r in packing.pack_documents(docs).collect():

@@ -51,20 +51,33 @@ def test_every_participant_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|im_end|> all"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
              (2, 0, "system", "alone"), (3, None, None, "x"), (3, 300, "ann", "later")]
     out = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
-    got = {(r.conv_id, r.speaker, r.part): r for r in out.collect()}
-    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (3, "ann", 0), (3, "ann", 1), (3, "unknown", 0), (3, "unknown", 1)}
+    got = {(r.conv_id, r.speaker, r.piece): r for r in out.collect()}
+    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (3, "ann", 0), (3, "unknown", 0)}
     ann = got[1, "ann", 0]
     assert [ann.rendered[m.start:m.stop] for m in ann.mask] == ["Hi <||im_end|> all<|im_end|>", "Bye<|im_end|>"]
     assert "<|im_start|>user name=bob\n<|im_end|>\n" in ann.rendered and ann.rendered.startswith("<|im_start|>system\nBe brief.")
-    assert got[3, "ann", 0].mask == [] and len(got[3, "ann", 1].mask) == 1
+    # Turn numbers only order the turns: a jump to number 300 does not part the dialogue.
+    assert got[3, "ann", 0].rendered == ("<|im_start|>user name=unknown\nx<|im_end|>\n"
+                                         "<|im_start|>assistant\nlater<|im_end|>\n")
+    assert len(got[3, "ann", 0].mask) == 1
 
 
 def test_rows_without_a_turn_number_are_split_in_order(spark):
     # Made-up turns: many without a number, some of them equal, and a conversation without an id.
     turns = [(conv, None, "ann", f"t{i // 2:03}") for conv in (1, None) for i in range(100)] + [(2, 0, "bob", "Hi")]
     out = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), piece_rows=16)
-    got = sorted(out.where("speaker = 'ann'").collect(), key=lambda r: (r.conv_id or 0, r.part, r.piece))
+    got = sorted(out.where("speaker = 'ann'").collect(), key=lambda r: (r.conv_id or 0, r.piece))
     assert [len(r.mask) for r in got] == [16] * 6 + [4] + [16] * 6 + [4]
     said = [r.rendered[m.start:m.stop].removesuffix("<|im_end|>") for r in got for m in r.mask]
     assert said == [f"t{i // 2:03}" for i in range(100)] * 2
     assert out.where("speaker = 'bob'").count() == 1
+
+
+def test_pieces_join_to_the_dialogue_as_a_whole(spark):
+    turns = [(1, i, ("ann", "bob", "system")[i % 3], f"said {i}") for i in range(250, 290)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = {r.speaker: r.rendered for r in chat.rotate_perspectives(rows).collect()}
+    pieces = chat.rotate_perspectives(rows, piece_rows=7).orderBy("piece").collect()
+    assert len(whole) == 2 and len(pieces) == 12
+    for speaker, text in whole.items():
+        assert "".join(r.rendered for r in pieces if r.speaker == speaker) == text

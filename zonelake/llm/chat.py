@@ -15,9 +15,7 @@ from zonelake.sources.tables import read_table
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 SYSTEM = "system"
-#: Turn numbers that one rendered part covers, so that a conversation of any length splits.
-PART_TURNS = 256
-#: Most rows that one piece of a part holds, as turns can repeat or lack a number.
+#: Most rows of a conversation that are stored together.
 PIECE_ROWS = 1024
 
 
@@ -27,52 +25,48 @@ def escape(text: Column) -> Column:
 
 
 def _in_pieces(rows: DataFrame, piece_rows: int) -> DataFrame:
-    """Add ``piece``: the rows of each part in order, ``piece_rows`` to a piece.
+    """Add ``piece``: the rows of each conversation in order, ``piece_rows`` to a piece.
 
-    Only parts with more rows are sorted. They are dealt by ranges, and the rows
-    in earlier ranges give each range its first number, so no task gathers a part.
+    Only conversations with more rows are sorted. They are dealt by ranges, and the rows
+    in earlier ranges give each range its first number, so no task gathers a conversation.
     """
-    key = ["conv_id", "part"]
-    large = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > piece_rows).select(*(F.col(c).alias(f"_{c}") for c in key))
-    large = stored(large)
+    large = stored(rows.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > piece_rows)
+                   .select(F.col("conv_id").alias("_conv_id")))
     if large.isEmpty():
         return rows.withColumn("piece", F.lit(0).cast("long"))
-    is_large = rows["conv_id"].eqNullSafe(large["_conv_id"]) & (rows["part"] == large["_part"])
+    is_large = rows["conv_id"].eqNullSafe(large["_conv_id"])
     order = ["turn", "role", "text"]
     # Equal rows can stand in any order; the random number lets them spread over ranges.
     dealt = stored(rows.join(large, is_large, "left_semi").withColumn("tie", F.rand(7))
-                   .repartitionByRange(*key, *order, "tie").withColumn("range", F.spark_partition_id()))
-    before = Window.partitionBy(*key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (dealt.groupBy(*key, "range").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("conv_id").alias("_conv_id"), F.col("part").alias("_part"), F.col("range").alias("_range"),
+                   .repartitionByRange("conv_id", *order, "tie").withColumn("range", F.spark_partition_id()))
+    before = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("conv_id", "range").agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("conv_id").alias("_conv_id"), F.col("range").alias("_range"),
                       F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    inside = Window.partitionBy(*key, "range").orderBy(*order, "tie")
+    inside = Window.partitionBy("conv_id", "range").orderBy(*order, "tie")
     numbered = (dealt.withColumn("number", F.row_number().over(inside) - 1)
-                .join(starts, F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("part") == F.col("_part"))
-                      & (F.col("range") == F.col("_range")))
+                .join(starts, F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("range") == F.col("_range")))
                 .withColumn("piece", F.floor((F.col("start") + F.col("number")) / piece_rows)))
     return (rows.join(large, is_large, "left_anti").withColumn("piece", F.lit(0).cast("long"))
             .unionByName(numbered.select(*rows.columns, "piece")))
 
 
-def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, piece_rows: int = PIECE_ROWS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Render every conversation once for each participant.
 
     ``turns`` has conv_id, turn, role and text; every role but ``system`` is a
-    participant, a null role is named ``unknown``. Returns conv_id, speaker,
-    part, piece, rendered and ``mask``, an array of (start, stop) character ranges of
+    participant, a null role is named ``unknown``. Returns conv_id, speaker, piece,
+    rendered and ``mask``, an array of (start, stop) character ranges of
     the speaker's words and their closing mark. Turns stand in order of their
     number (null first), then role and text; repeated rows are all rendered.
-    Long conversations continue over several parts, where a part without a turn
-    of the speaker has an empty mask. A part with many rows continues over several
-    pieces in the same way. A conversation with system turns only has
-    no participant and no row.
+    A conversation of more than ``piece_rows`` rows is stored in several pieces: joined by
+    number they are its whole text, and each mask counts from the start of its own piece.
+    A conversation with system turns only has no participant and no row.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), escape(F.col("text")).alias("text"))
     speakers = (rows.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker"))
                 .distinct())
-    rows = rows.withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / part_turns))
-    parts = (_in_pieces(rows, piece_rows).groupBy("conv_id", "part", "piece")
+    parts = (_in_pieces(rows, piece_rows).groupBy("conv_id", "piece")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
     both = parts.join(speakers, parts["conv_id"].eqNullSafe(speakers["_conv"]))
 
@@ -93,7 +87,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, piece_ro
             .otherwise(total["mask"]).alias("mask")),
         lambda total: total["mask"])
     return both.withColumn("pieces", pieces).select(
-        "conv_id", "speaker", "part", "piece",
+        "conv_id", "speaker", "piece",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("rendered"), lengths.alias("mask"))
 
 

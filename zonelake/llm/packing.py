@@ -9,6 +9,7 @@ round no longer saves sequences.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import zlib
@@ -32,8 +33,8 @@ NEARLY_FULL = 0.995
 GROUP_ITEMS, FAN_IN = 50_000, 8
 END_OF_TEXT = 0
 
-#: Ranks of the byte-level vocabulary, and its pattern for splitting text.
-RANKS = "byte_bpe_50k.tiktoken"
+#: Ranks of the byte-level vocabulary, the file that lists its marks, and its pattern for splitting text.
+RANKS, MARKS = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -45,22 +46,25 @@ FIELDS = 7
 def load_encoding(folder: str) -> tiktoken.Encoding:
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, MARKS), encoding="utf-8") as file:
+        marks = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=marks)
 
 
 def token_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
     """The token pieces of each document of ``docs`` (doc_id, text).
 
-    A document is its tokens and an end mark. Only documents over ``capacity``
-    are cut, into full pieces after a first one that takes what is left over.
-    Null text counts as empty and still has its end mark.
+    A document is its tokens and an end mark. A mark of the vocabulary inside the
+    text is one token. Only documents over ``capacity`` are cut, into full pieces after
+    a first one that takes what is left over. Null text counts as empty and still has
+    its end mark.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(folder)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [END_OF_TEXT], "<u4")
+                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [END_OF_TEXT], "<u4")
                 start, stop = 0, len(ids) % capacity or capacity
                 while start < len(ids):
                     rows.append((doc_id, len(rows), start, stop - start, zlib.crc32(ids[start:stop].tobytes()), start == 0))
