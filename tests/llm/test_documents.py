@@ -7,9 +7,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from zonelake.llm import mixing, near_duplicates, packing, passages, quality, sharding, toxicity
+from zonelake.llm import components, mixing, near_duplicates, packing, passages, quality, sharding, toxicity
+from zonelake.llm.components import star_links
 from zonelake.llm.words import word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +77,23 @@ def test_near_duplicates_link_pairs_among_many_versions_of_one_text(spark, monke
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out.collect()} == expected
 
 
+def test_star_links_join_chains_and_rings():
+    rng = np.random.default_rng(5)
+    chain = np.arange(1, 400)
+    a, b = np.concatenate([chain, [1000, 1001, 1002]]), np.concatenate([chain - 1, [1001, 1002, 1000]])
+    order = rng.permutation(len(a))
+    node, least = star_links(a[order], b[order])
+    assert dict(zip(node.tolist(), least.tolist())) == dict.fromkeys(range(1, 400), 0) | {1001: 1000, 1002: 1000}
+
+
+def test_components_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_joined_locally", lambda links: links)
+    links = spark.range(1, 60, numPartitions=7).selectExpr("id AS a", "id - 1 AS b").union(
+        spark.createDataFrame([(70, 72), (72, 71), (80, 80)], "a long, b long"))
+    got = {r.node: r.component for r in components.components(links).collect()}
+    assert got == dict.fromkeys(range(60), 0) | {70: 70, 71: 70, 72: 70}
+
+
 def test_repeated_passages_find_a_shared_one_and_cut_the_later(docs, rows):
     found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(docs).collect()}
     assert {(16, 15), (15, 5), (12, 3), (14, 3)} <= found

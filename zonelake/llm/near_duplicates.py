@@ -8,9 +8,10 @@ the full sets.
 
 Documents with equal sets count as one from the start. A band's bucket links its
 members to hubs instead of pairing all of them, so the work grows with the
-bucket and not with its square. In buckets that still hold several groups, every
-pair of different groups is then compared, so each pair that shares a band is
-either compared or already connected.
+bucket and not with its square. In buckets that still hold several groups, the
+shingles that a document shares with other groups bound its similarity to them.
+Every pair that this bound allows is then compared, so each linked pair that
+shares a band is either found or already connected.
 """
 
 from __future__ import annotations
@@ -150,16 +151,38 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
             .where(100 * F.col("n") >= similarity * (F.col("both") - F.col("n"))).select("a", "b"))
 
 
-def _between_groups(buckets: DataFrame, bits: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
-    """Likely pairs (a, b, estimate) of all documents that share a bucket but no group.
+def _shared_outside(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, size, shared) per document of ``members`` (doc_id, component).
+
+    ``shared`` counts the shingles that members of other components have too, so
+    no link to another component can rest on more.
+    """
+    needed = docs.join(broadcast_if_small(members.select("doc_id"), MAX_SENT_IDS), "doc_id", "left_semi")
+    sets = stored(full_sets(needed).dropDuplicates(["doc_id"]).join(members, "doc_id"))
+    each = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    spread = (each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("shingle"))
+    shared = each.join(broadcast_if_small(stored(spread), MAX_SENT_IDS), "shingle").groupBy("doc_id").agg(F.count("shingle").alias("shared"))
+    return sets.select("doc_id", F.size("shingles").alias("size")).join(shared, "doc_id")
+
+
+def _between_groups(buckets: DataFrame, bits: DataFrame, grouped: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """Likely pairs (a, b) of all documents that share a bucket but no group.
 
     A bucket's hubs were compared with all of it and are left out, and so are
-    pairs inside its largest group. The rest is dealt in blocks, so that a large
-    bucket spreads over tasks.
+    pairs inside its largest group. Documents drop out whose shingles are too
+    rarely found in other groups to allow any link, which leaves few of the many
+    versions of one text. The rest is dealt in blocks, so that a large bucket
+    spreads over tasks.
     """
     members = (buckets.where("doc_id != low AND doc_id != high").select("band", "doc_id")
                .join(grouped.toDF("doc_id", "component"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = (members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least < most").select("band"))
+    members = stored(members.join(mixed, "band"))
+    reach = _shared_outside(stored(members.select("doc_id", "component").distinct()), docs)
+    members = stored(members.join(reach.where(100 * F.col("shared") >= similarity * F.col("size")), "doc_id"))
     split = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
              .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
              .where("most < n")
@@ -172,16 +195,17 @@ def _between_groups(buckets: DataFrame, bits: DataFrame, grouped: DataFrame, lea
 
     cell = ["band", "rows_block", "others_block"]
     x = dealt(open_.where("component != main"), "others", "rows").select(
-        *cell, F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("bits").alias("x"))
+        *cell, F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("bits").alias("x"),
+        F.col("size").alias("size_a"), F.col("shared").alias("shared_a"))
     y = dealt(open_, "rows", "others").select(
         *(F.col(c).alias(f"{c}_") for c in cell), F.col("doc_id").alias("b"), F.col("component").alias("group_b"),
-        F.col("bits").alias("y"), "main")
-    # The estimate belongs to the join's condition, so that unlikely pairs never become rows.
+        F.col("bits").alias("y"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"), "main")
+    # Bound and estimate belong to the join's condition, so that hopeless pairs never become rows.
+    possible = (100 + similarity) * F.least("shared_a", "shared_b") >= similarity * (F.col("size_a") + F.col("size_b"))
     pairs = x.join(y, [*(F.col(c) == F.col(f"{c}_") for c in cell), F.col("group_a") != F.col("group_b"),
-                       (F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")),
-                       estimated_similarity(F.col("x"), F.col("y")) >= least])
-    return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                               estimated_similarity(F.col("x"), F.col("y")).alias("estimate")).distinct())
+                       (F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")), possible,
+                       estimated_similarity(F.col("x"), F.col("y")) >= similarity / 100 - MARGIN])
+    return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -216,23 +240,24 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
                 .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
 
-    def settled(candidates: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """``links`` with those among the candidates that join groups, and the groups."""
-        # The likeliest pair of each document first: most others are then connected and need no check.
-        first = stored(candidates.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
-        found = stored(_confirmed(first, docs, similarity))
-        links = found if links is None else links.union(found)
-        grouped = components(links)
-        rest = stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped))
-        if not rest.isEmpty():
-            links = links.union(stored(_confirmed(rest, docs, similarity)))
+    candidates = likely(buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")))
+    # The likeliest pair of each document first: most others are then connected and need no check.
+    first = stored(candidates.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"))
+    links = stored(_confirmed(first, docs, similarity))
+    grouped = components(links)
+
+    def joined(pairs: DataFrame) -> None:
+        """Add the links among ``pairs`` to the groups."""
+        nonlocal links, grouped
+        found = stored(_confirmed(pairs, docs, similarity))
+        if not found.isEmpty():
+            links = links.union(found)
             grouped = components(links)
-        return links, grouped
 
-    links, grouped = settled(likely(buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))))
-    between = _between_groups(buckets, bits, grouped, least)
+    joined(stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped)))
+    between = _between_groups(buckets, bits, grouped, docs, similarity)
     if not between.isEmpty():
-        _, grouped = settled(between, links)
+        joined(between)
     result = (sketched.join(sets, key, "left").join(grouped.toDF("set_id", "component"), "set_id", "left")
               .withColumn("component_id", F.coalesce("component", "set_id", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id",
