@@ -22,6 +22,8 @@ _LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 _BARE_FRACTION = r"^\s*[+-]?\.\d*\s*$"
 # A date as text: four-digit year, then optional month and day, a time part only after a full date.
 _DATE_SHAPE = r"(?s)^\s*\d{4}(-\d{1,2}(-\d{1,2}([ T].*)?)?)?\s*$"
+# A day-first date, a time part allowed after a space.
+_DAY_FIRST = r"(?s)^\s*(\d{1,2})/(\d{1,2})/(\d{4})( .*)?\s*$"
 # The text a municipality code becomes after cleaning: digits only.
 _DIGITS = r"^\d+$"
 
@@ -50,6 +52,12 @@ def lenient_date(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
     return F.coalesce(parsed, *[F.try_to_date(trimmed, fmt) for fmt in formats])
 
 
+def day_first_date(c: Column | str) -> Column:
+    """Text ``d/M/yyyy`` to date, alone or before a space and any text; NULL for anything else."""
+    text = _col(c)
+    return F.when(text.rlike(_DAY_FIRST), F.try_to_date(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")))
+
+
 def lenient_int(c: Column | str) -> Column:
     """Text to int: optional sign, digits, an optional ``.fraction`` dropped toward zero.
 
@@ -62,6 +70,13 @@ def lenient_int(c: Column | str) -> Column:
             .otherwise(F.regexp_extract(text, _LENIENT_INT, 1).try_cast("int")))
 
 
+def age_in_years(age: Column, unit: Column) -> Column:
+    """An int age in years, given its unit: ``1`` years, ``2`` months, ``3`` days. Negative ages give NULL."""
+    return F.when(age >= 0, F.when(unit == F.lit("1"), age.cast("double"))
+                  .when(unit == F.lit("2"), age / F.lit(12.0))
+                  .when(unit == F.lit("3"), age / F.lit(365.0)))
+
+
 def department_name(c: Column | str) -> Column:
     """Lower-case, then strip outer U+0020 spaces; tabs and accents stay."""
     return F.trim(F.lower(_col(c)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.duckdb_rules import date_sql, dept_sql, int_sql
-from zonelake.functions.rules import (age_band, code_text, count_where, counted_recovery_days,
+from zonelake.functions.rules import (age_band, age_in_years, code_text, count_where, counted_recovery_days,
                                       day_span, department_name, lenient_date, lenient_int)
 from zonelake.operators.enrich import BROADCAST_MAX_ROWS, latest_snapshot
 from zonelake.operators.latest import latest_delivery_per_case
@@ -179,11 +179,7 @@ SELECT banda, casos, hospital, uci, (hospital + uci) / casos AS share_hospital F
 def mean_age_years(raw: DataFrame) -> DataFrame:
     """Mean age in years per department, converting months and days."""
     edad = lenient_int("edad")
-    unit = F.col("unidad_medida_edad")
-    years = (F.when(edad.isNull() | (edad < 0), F.lit(None))
-             .when(unit == F.lit("1"), edad.cast("double"))
-             .when(unit == F.lit("2"), edad / F.lit(12.0))
-             .when(unit == F.lit("3"), edad / F.lit(365.0)))
+    years = age_in_years(edad, F.col("unidad_medida_edad"))
     t = raw.select(department_name(DEPT).alias(DEPT), edad.alias("edad"), years.alias("anios"))
     return t.groupBy(DEPT).agg(F.count(F.lit(1)).alias("casos"),
                                F.count("anios").alias("con_edad"),
