@@ -27,6 +27,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):  # a struct, as DuckDB returns it
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

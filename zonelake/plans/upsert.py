@@ -12,7 +12,7 @@ delivery, not the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.functions.duckdb_rules import date_sql, dept_sql, int_sql
@@ -20,7 +20,7 @@ from zonelake.functions.rules import code_text, department_name, lenient_date, l
 from zonelake.operators.enrich import BROADCAST_MAX_ROWS
 from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.session import lake_path, source_tag, stored
-from zonelake.sinks.writers import overwrite_partitions
+from zonelake.sinks.buckets import BucketTable
 from zonelake.sources.tables import raw_cases
 
 UPSERT_PATH = "trusted/casos_actuales"
@@ -29,11 +29,9 @@ ORDER = ["llegada", "archivo", "fila"]
 CURRENT_COLUMNS = ["id_caso", "llegada", "archivo", "codigo_dane_municipio", "fecha_notificacion",
                    "nombre_departamento", "edad", "recuperado", "estado", "sexo",
                    "fecha_diagnostico", "fecha_recuperacion", "fecha_muerte"]
-PARTITIONS = ["slot", "bucket"]
 DATA_DDL = ("id_caso string, llegada timestamp, archivo string, fila bigint, codigo_dane_municipio string, "
             "fecha_notificacion date, nombre_departamento string, edad int, recuperado string, estado string, "
-            "sexo string, fecha_diagnostico string, fecha_recuperacion string, fecha_muerte string, slot int, bucket int")
-MANIFEST_DDL = "version int, slots array<int>"
+            "sexo string, fecha_diagnostico string, fecha_recuperacion string, fecha_muerte string")
 
 # Reference SQL (DuckDB): each case id at its newest delivery, cleaned.
 UPSERT_TRUSTED_CASES_SQL = f"""
@@ -62,41 +60,11 @@ def current_version_rows(raw: DataFrame) -> DataFrame:
         "recuperado", "estado", "sexo", "fecha_diagnostico", "fecha_recuperacion", "fecha_muerte")
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-class CurrentCases:
-    """A current-cases table in hash buckets, of which a merge rewrites only those it changes.
-
-    Below ``root`` lie the rows, in ``data/slot=S/bucket=B``, and the manifest, whose newest
-    version names the slot that is current for each bucket. A merge writes its buckets into
-    their other slot and then adds a manifest version in one file, which is the commit. A
-    merge that stops before it leaves the table as it was. The slot written replaces
-    the version before last, so at most two versions of a bucket exist.
-
-    One process may merge at a time. ``buckets`` counts for a new table only; choose
-    it so that a bucket holds some hundred megabytes.
-    """
+class CurrentCases(BucketTable):
+    """A current-cases table in hash buckets, of which a merge rewrites only those it changes."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
-        self.spark = spark
-        self.data, self.manifest = f"{root.rstrip('/')}/data", f"{root.rstrip('/')}/manifest"
-        # Appending nothing sets up a new table and leaves an existing one alone.
-        spark.createDataFrame([], MANIFEST_DDL).write.mode("append").parquet(self.manifest)
-        spark.createDataFrame([], DATA_DDL).write.mode("append").parquet(self.data, partitionBy=PARTITIONS)
-        newest = spark.read.schema(MANIFEST_DDL).parquet(self.manifest).orderBy(F.desc("version")).first()
-        self.version, self.slots = (newest["version"], newest["slots"]) if newest else (-1, [0] * buckets)
-
-    def rows(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or only of some. Other folders are not read."""
-        wanted = range(len(self.slots)) if buckets is None else buckets
-        current = F.lit(False)
-        for slot in (0, 1):
-            held = [b for b in wanted if self.slots[b] == slot]
-            if held:
-                current = current | ((F.col("slot") == slot) & F.col("bucket").isin(held))
-        return self.spark.read.schema(DATA_DDL).parquet(self.data).where(current).drop("slot")
+        super().__init__(spark, root, DATA_DDL, KEY, buckets)
 
     def merge(self, delivery_raw: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> list[int]:
         """Merge one delivery: newer rows replace older ones. Returns the buckets rewritten.
@@ -104,7 +72,7 @@ class CurrentCases:
         A delivery without news writes nothing. One within the broadcast bound is
         sent to the buckets it touches, so these are never shuffled for the comparison.
         """
-        incoming = stored(current_version_rows(delivery_raw).withColumn("bucket", bucket_of(KEY, len(self.slots))))
+        incoming = stored(current_version_rows(delivery_raw).withColumn("bucket", self.bucket()))
         rows, touched = incoming.agg(F.count(F.lit(1)), F.collect_set("bucket")).first()
         hint = F.broadcast if rows <= max_broadcast_rows else (lambda df: df)
         version = F.struct(*ORDER)
@@ -115,14 +83,7 @@ class CurrentCases:
         winners = stored(incoming.join(hint(stale), KEY, "left_anti").select(*incoming.columns))
         changed = sorted(winners.agg(F.collect_set("bucket")).first()[0])
         if changed:
-            kept = self.rows(changed).join(hint(winners.select(KEY)), KEY, "left_anti")
-            slots = [1 - s if b in changed else s for b, s in enumerate(self.slots)]
-            slot = F.get(F.array(*map(F.lit, slots)), F.col("bucket"))
-            overwrite_partitions(kept.unionByName(winners).withColumn("slot", slot).hint("rebalance", "bucket"),
-                                 self.data, PARTITIONS)
-            (self.spark.createDataFrame([(self.version + 1, slots)], MANIFEST_DDL).coalesce(1)
-             .write.mode("append").parquet(self.manifest))
-            self.version, self.slots = self.version + 1, slots
+            self.replace(winners, changed, hint)
         return changed
 
     def current(self) -> DataFrame:
