@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
@@ -156,6 +157,27 @@ def test_mix_meets_its_targets_and_repeats(spark, docs, rows):
     assert sum(target.values()) == pytest.approx(1.5 * sum(r.size for r in got.values()))
 
 
+def test_blocks_are_drawn_like_from_an_urn():
+    rng = np.random.default_rng(5)
+    drawn = Counter(mixing.draw_without_return(4, 6, 5, rng) for _ in range(20_000))
+    for k in range(5):
+        chance = math.comb(4, k) * math.comb(6, 5 - k) / math.comb(10, 5)
+        assert drawn[k] / 20_000 == pytest.approx(chance, abs=0.015)
+    # Counts of a corpus of many terabytes, an empty source and one with few blocks.
+    quotas = np.array([3 * 10 ** 9, 0, 7, 10 ** 9], np.int64)
+    split = mixing.split_quotas(quotas, 5, rng)
+    assert (split.sum(axis=0) == quotas).all() and (split >= 0).all()
+    assert np.ptp(split.sum(axis=1)) <= 5 and np.ptp(split[:, 0]) < 10 ** 6
+
+
+def test_shards_of_the_mix_hold_every_piece_once(spark, docs):
+    plan = mixing.mix_plan(docs.select("doc_id", "source", word_count("text").alias("size")), block_words=16, shards=4)
+    pieces = sorted((r.doc_id, p.shard, p["pass"], p.start, p.length) for r in plan.collect() for p in r.pieces)
+    dealt = mixing.shard_blocks(plan, 4).collect()
+    assert sorted((r.doc_id, r.shard, r["pass"], r.start, r.length) for r in dealt) == pieces
+    assert {r.shard for r in dealt} == set(range(4))
+
+
 def test_shards_keep_groups_and_slots(spark, tmp_path):
     data = [(i, 100 + i % 7, f"g{i % 400 if i > 60 else 0}") for i in range(1500)]
     out = sharding.assign_shards(spark.createDataFrame(data, "doc_id long, size long, group string"), 6).collect()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.ranking import running_total
 from zonelake.llm.words import WORD, word_count
+from zonelake.operators.enrich import broadcast_if_small
 from zonelake.session import stored
 from zonelake.sources.tables import read_table
 
@@ -29,6 +30,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET = 1.5
 #: Most often that a source's words may be taken.
 MOST_REPEATS = 2.0
+#: Most sources whose plans are sent to every executor; more are joined by a shuffle.
+MAX_SENT_SOURCES = 20_000
 
 
 def target_sizes(sizes: list[int], weights: list[float], budget: float, most: float = MOST_REPEATS) -> list[float]:
@@ -49,13 +52,36 @@ def target_sizes(sizes: list[int], weights: list[float], budget: float, most: fl
     return targets
 
 
+def draw_without_return(wanted: int, others: int, n: int, rng: np.random.Generator) -> int:
+    """How many of ``n`` things drawn from ``wanted + others`` are wanted ones: one hypergeometric draw.
+
+    The probabilities follow from those of their neighbours, within twelve standard
+    deviations of the mean, so counts may be of any size.
+    """
+    total = wanted + others
+    mean = n * wanted / max(total, 1)
+    reach = 12 + 12 * math.sqrt(mean * (others / max(total, 1)) * (total - n) / max(total - 1, 1))
+    least = max(0, n - others, int(mean - reach))
+    most = min(wanted, n, int(mean + reach) + 1)
+    k = np.arange(least, most, dtype=np.float64)
+    steps = np.log(wanted - k) + np.log(n - k) - np.log(k + 1) - np.log(others - n + k + 1)
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    until = np.cumsum(np.exp(chances - chances.max()))
+    return min(most, least + int(np.searchsorted(until, rng.random() * until[-1], side="right")))
+
+
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
     """Blocks of each source for each shard; rows are shards, columns add up to ``quotas``."""
     if shards == 1:
         return quotas[None, :]
     left = shards // 2
-    n = int(quotas.sum()) * left // shards
-    drawn = rng.multivariate_hypergeometric(quotas, n, method="marginals") if n else np.zeros_like(quotas)
+    others = int(quotas.sum())
+    n = others * left // shards
+    drawn = np.zeros_like(quotas)
+    for i, quota in enumerate(quotas.tolist()):
+        others -= quota
+        drawn[i] = draw_without_return(quota, others, n, rng)
+        n -= int(drawn[i])
     return np.vstack([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
 
 
@@ -67,7 +93,8 @@ def _block_plan(size: int, target: float, block: int, rng: np.random.Generator)
     which is cut to ``last_words``.
     """
     n = max(1, math.ceil(size / block))
-    step = next(int(a) for a in rng.integers(1, max(n, 2), 10_000) if math.gcd(int(a), n) == 1)
+    # Places are computed in 64 bits, so step * b must stay below 2 ** 63.
+    step = next(int(a) for a in rng.integers(1, max(min(n, 2 ** 62 // n), 2), 10_000) if math.gcd(int(a), n) == 1)
     shift = int(rng.integers(0, n))
     tail = size - (n - 1) * block
     tail_place = (step * (n - 1) + shift) % n
@@ -114,7 +141,7 @@ def mix_plan(docs: DataFrame, budget: float = BUDGET, weights: tuple[float, ...]
         "key string, source_size long, target double, n long, step long, shift long, taken long, "
         "last_words long, until array<long>")
 
-    placed = running_total(rows, "key", "size", ["doc_id", "size"], "at").join(F.broadcast(sources), "key")
+    placed = running_total(rows, "key", "size", ["doc_id", "size"], "at").join(broadcast_if_small(sources, MAX_SENT_SOURCES), "key")
     blocks = F.when(F.col("size") > 0, F.sequence(F.expr("at div " + str(block_words)),
                                                   F.expr(f"(at + size - 1) div {block_words}")))
     passes = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("n")).cast("int"))
@@ -167,8 +194,8 @@ def mix_texts(docs: DataFrame, **options) -> DataFrame:
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the weighted mix takes of every document."""
+    """Words that the weighted mix takes of every document, and the pieces that its shards hold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
     plan = mix_plan(docs)
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["length"])
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
