@@ -279,6 +279,19 @@ def test_passage_is_found_though_others_hold_its_lines_and_a_word_differs(spark)
     assert {(r.doc_id, r.other_id, r.start, r.stop, r.matched) for r in found} == {(60, 50, 80, 140, 59)}
 
 
+def test_texts_that_share_only_a_line_are_not_moved_for_comparison(spark):
+    line, passage = " ".join(prose(820, 20)), " ".join(prose(821, 60))
+    texts = [(i, f"{' '.join(prose(5000 + i, 60))} {line}") for i in range(6)]
+    texts += [(i, f"{' '.join(prose(5100 + i, 60))} {passage}") for i in (6, 7)]
+    # Of the texts under one id, only the lesser shares the passage.
+    texts += [(8, "a " + passage), (8, "b " + " ".join(prose(5200, 60))), (9, passage), (9, passage)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    chosen = passages.choose_pairs(passages.run_table(docs))
+    assert {(j, i) for i in range(6) for j in range(i + 1, 6)} <= {tuple(r) for r in chosen.collect()}
+    kept = [tuple(r) for r in passages.with_room(docs, chosen).collect()]
+    assert sorted(kept) == [(7, 6), (8, 6), (8, 7), (9, 6), (9, 7), (9, 8)]
+
+
 def test_two_passages_apart_are_not_lost_as_one_loose_chain():
     import numpy as np
 
