@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from zonelake.operators.latest import first_delivery_per_case, latest_delivery_per_case
@@ -72,3 +73,15 @@ def test_latest_and_first_row_of_a_hot_case(spark):
              for r in first_delivery_per_case(raw).collect()}
     assert latest == {k: max(v, key=lambda r: r[:3]) for k, v in by_id.items()}
     assert first == {k: min(v, key=lambda r: r[:3]) for k, v in by_id.items()}
+
+
+def test_transitions_deal_more_rows_to_more_tasks(spark, monkeypatch):
+    from zonelake import session
+
+    raw = as_raw(spark, made_up_rows())
+    want = sorted(map(str, status_transitions(raw).collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    spread = status_transitions(raw)
+    tasks = -(-raw.count() // 20)
+    assert f"hashpartitioning(id_caso, {tasks})" in re.sub(r"#\d+", "", spread._jdf.queryExecution().toString())
+    assert sorted(map(str, spread.collect())) == want

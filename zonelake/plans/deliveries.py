@@ -17,7 +17,7 @@ from zonelake.operators.enrich import BROADCAST_MAX_ROWS, latest_snapshot
 from zonelake.operators.latest import latest_delivery_per_case
 from zonelake.plans.refined import department_order, summarize_departments
 from zonelake.schema import DECEASED
-from zonelake.session import stored
+from zonelake.session import stored, tasks_for
 from zonelake.sources.tables import raw_cases, sent_files, snapshots
 
 DEPT = "nombre_departamento"
@@ -454,18 +454,20 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     case id holding a large share of all rows is spread over many tasks.
     Within a delivery the previous outcome comes from a window; its first row
     takes the last outcome of the case's previous delivery, found on a summary
-    with one row per case and delivery.
+    with one row per case and delivery. Tasks grow in number with the rows, not in size.
     """
     delivery = ["id_caso", "llegada", "archivo"]
+    tasks = tasks_for(raw)
     # One shuffle by case and delivery serves the copy removal, the window and the summary.
     hist = (raw.where(F.col("id_caso").isNotNull()).select(*delivery, "fila", "recuperado")
-            .repartition(*delivery).dropDuplicates())
+            .repartition(tasks, *delivery).dropDuplicates())
     w = Window.partitionBy(*delivery).orderBy("fila")
     steps = hist.select("id_caso", F.lag("recuperado").over(w).alias("from_status"),
                         F.col("recuperado").alias("to_status"), F.row_number().over(w).alias("_i"))
     inner = steps.where(F.col("_i") > 1).drop("_i")
     chunks = hist.groupBy(*delivery).agg(
-        F.min_by("recuperado", F.struct("fila")).alias("_first"), F.max_by("recuperado", F.struct("fila")).alias("_last"))
+        F.min_by("recuperado", F.struct("fila")).alias("_first"), F.max_by("recuperado", F.struct("fila")).alias("_last")
+    ).repartition(tasks, "id_caso")
     wc = Window.partitionBy("id_caso").orderBy("llegada", "archivo")
     across = (chunks.select("id_caso", F.lag("_last").over(wc).alias("from_status"),
                             F.col("_first").alias("to_status"), F.row_number().over(wc).alias("_i"))
