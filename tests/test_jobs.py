@@ -288,6 +288,7 @@ def test_merge_rewrites_only_what_it_changes(spark, tmp_path):
 
 def test_merge_stopped_before_its_commit_changes_nothing(spark, sf0001, tmp_path, monkeypatch):
     from zonelake.plans import upsert
+    from zonelake.sinks import buckets
     from zonelake.sources.tables import raw_cases
 
     raw = raw_cases(spark, sf0001)
@@ -295,13 +296,13 @@ def test_merge_stopped_before_its_commit_changes_nothing(spark, sf0001, tmp_path
     table.merge(raw.where("fila % 2 = 0"))
     before = sorted(map(str, table.current().collect()))
 
-    write = upsert.overwrite_partitions
+    write = buckets.overwrite_partitions
 
     def stop(*args):
         write(*args)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(upsert, "overwrite_partitions", stop)
+    monkeypatch.setattr(buckets, "overwrite_partitions", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         table.merge(raw)
     monkeypatch.undo()
