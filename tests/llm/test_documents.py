@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from zonelake.llm import components, mixing, near_duplicates, packing, passages, quality, sharding, toxicity
@@ -78,6 +79,23 @@ def test_near_duplicates_link_pairs_among_many_versions_of_one_text(spark, monke
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out.collect()} == expected
 
 
+def test_block_gives_only_the_links_between_its_sides(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
+    rng = random.Random(8)
+    # Made-up sets: 40 versions of one, each without some of its shingles and with some of its own.
+    sets = [set(rng.sample(range(50), 44)) | {100 * i + 1000 + k for k in range(i % 4)} for i in range(40)]
+    component, is_row = [i % 5 for i in range(40)], [i % 3 == 0 for i in range(40)]
+    block = pa.table({"doc_id": [10 * i for i in range(40)], "component": component, "is_row": is_row,
+                      "size": [len(s) for s in sets], "shared": [sorted(s) for s in sets]})
+    links = near_duplicates.linked_in_block(block, 80)
+    expected = {(10 * i, 10 * j) for i in range(40) for j in range(40) if is_row[i] and not is_row[j]
+                and component[i] != component[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    assert 0 < len(expected) < 300
+    assert sorted(zip(links["a"].to_pylist(), links["b"].to_pylist())) == sorted(expected)
+    one_side = near_duplicates.linked_in_block(block.filter(block["is_row"]), 80)
+    assert one_side.num_rows == 0
+
+
 def test_star_links_join_chains_and_rings():
     rng = np.random.default_rng(5)
     chain = np.arange(1, 400)

@@ -10,8 +10,8 @@ Documents with equal sets count as one from the start. A band's bucket links its
 members to hubs instead of pairing all of them, so the work grows with the
 bucket and not with its square. In buckets that still hold several groups, the
 shingles that a document shares with other groups bound its similarity to them.
-Every pair that this bound allows is then compared, so each linked pair that
-shares a band is either found or already connected.
+Every pair that this bound allows is then compared on full sets, block by block, so
+each linked pair that shares a band is either found or already connected.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ CHANCE = 1 / 16
 MARGIN = 0.22
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 256
+#: Shingles that a block's documents are compared by at a time.
+COLUMNS = 4096
 #: Most document ids that are sent to every executor.
 MAX_SENT_IDS = 1_000_000
 
@@ -154,26 +157,59 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
 def _shared_outside(members: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, size, shared) per document of ``members`` (doc_id, component).
 
-    ``shared`` counts the shingles that members of other components have too, so
-    no link to another component can rest on more.
+    ``shared`` lists the shingles that members of other components have too, so any
+    link to another component rests on these alone.
     """
     needed = docs.join(broadcast_if_small(members.select("doc_id"), MAX_SENT_IDS), "doc_id", "left_semi")
     sets = stored(full_sets(needed).dropDuplicates(["doc_id"]).join(members, "doc_id"))
-    each = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    each = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = (each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low < high").select("shingle"))
-    shared = each.join(broadcast_if_small(stored(spread), MAX_SENT_IDS), "shingle").groupBy("doc_id").agg(F.count("shingle").alias("shared"))
-    return sets.select("doc_id", F.size("shingles").alias("size")).join(shared, "doc_id")
+    return (each.join(broadcast_if_small(stored(spread), MAX_SENT_IDS), "shingle")
+            .groupBy("doc_id", "size").agg(F.collect_list("shingle").alias("shared")))
 
 
-def _between_groups(buckets: DataFrame, bits: DataFrame, grouped: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
-    """Likely pairs (a, b) of all documents that share a bucket but no group.
+def linked_in_block(block: pa.Table, similarity: int) -> pa.Table:
+    """Linked pairs (a, b) between the two sides of a block that belong to different components.
+
+    ``block`` has doc_id, component, size, shared and is_row, which tells the side. A
+    matrix product counts the shingles of all pairs at once, some columns at a time.
+    """
+    sizes, groups = block["size"].to_numpy(), block["component"].to_numpy()
+    is_row = block["is_row"].to_numpy()
+    rows, others = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+    place = np.where(is_row, np.cumsum(is_row), np.cumsum(~is_row)) - 1
+    owner = np.repeat(np.arange(len(sizes)), pc.list_value_length(block["shared"]).to_numpy())
+    values, column = np.unique(pc.list_flatten(block["shared"]).to_numpy(), return_inverse=True)
+    # Only shingles of both sides count.
+    both = (np.bincount(column[is_row[owner]], minlength=len(values)) > 0) & (
+        np.bincount(column[~is_row[owner]], minlength=len(values)) > 0)
+    kept = both[column]
+    owner, column = owner[kept], (np.cumsum(both) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(rows), len(others)), np.float32)
+    for start in range(0, int(both.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = [np.zeros((len(side), COLUMNS), np.float32) for side in (others, rows)]
+        for side in (0, 1):
+            own = is_row[owner[part]] == side
+            holds[side][place[owner[part][own]], column[part][own] - start] = 1
+        shared += holds[1] @ holds[0].T
+    union = sizes[rows][:, None] + sizes[others][None, :] - shared
+    a, b = np.nonzero((100 * shared >= similarity * union) & (groups[rows][:, None] != groups[others][None, :]))
+    return pa.table({"a": block["doc_id"].take(pa.array(rows[a])), "b": block["doc_id"].take(pa.array(others[b]))})
+
+
+def _between_groups(buckets: DataFrame, grouped: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) among all documents that share a bucket but no group.
 
     A bucket's hubs were compared with all of it and are left out, and so are
     pairs inside its largest group. Documents drop out whose shingles are too
     rarely found in other groups to allow any link, which leaves few of the many
     versions of one text. The rest is dealt in blocks, so that a large bucket
-    spreads over tasks.
+    spreads over tasks, and compared there on full sets. Only links leave a block,
+    so no table grows with the square of a bucket.
     """
     members = (buckets.where("doc_id != low AND doc_id != high").select("band", "doc_id")
                .join(grouped.toDF("doc_id", "component"), "doc_id", "left")
@@ -181,31 +217,26 @@ def _between_groups(buckets: DataFrame, bits: DataFrame, grouped: DataFrame, doc
     mixed = (members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("band"))
     members = stored(members.join(mixed, "band"))
-    reach = _shared_outside(stored(members.select("doc_id", "component").distinct()), docs)
-    members = stored(members.join(reach.where(100 * F.col("shared") >= similarity * F.col("size")), "doc_id"))
+    reach = stored(_shared_outside(stored(members.select("doc_id", "component").distinct()), docs)
+                   .where(100 * F.size("shared") >= similarity * F.col("size")))
+    members = stored(members.join(reach.select("doc_id"), "doc_id"))
     split = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
              .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
              .where("most < n")
-             .select("band", "main", F.ceil(F.col("n") / BLOCK).alias("rows"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("others")))
-    open_ = stored(members.join(split, "band").join(bits, "doc_id"))
+             .select("band", "main", F.ceil(F.col("n") / BLOCK).alias("others"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("rows")))
+    open_ = stored(members.join(split, "band"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (side.withColumn(f"{own}_block", F.pmod(F.xxhash64("doc_id"), F.col(own)))
-                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
-
-    cell = ["band", "rows_block", "others_block"]
-    x = dealt(open_.where("component != main"), "others", "rows").select(
-        *cell, F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("bits").alias("x"),
-        F.col("size").alias("size_a"), F.col("shared").alias("shared_a"))
-    y = dealt(open_, "rows", "others").select(
-        *(F.col(c).alias(f"{c}_") for c in cell), F.col("doc_id").alias("b"), F.col("component").alias("group_b"),
-        F.col("bits").alias("y"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"), "main")
-    # Bound and estimate belong to the join's condition, so that hopeless pairs never become rows.
-    possible = (100 + similarity) * F.least("shared_a", "shared_b") >= similarity * (F.col("size_a") + F.col("size_b"))
-    pairs = x.join(y, [*(F.col(c) == F.col(f"{c}_") for c in cell), F.col("group_a") != F.col("group_b"),
-                       (F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")), possible,
-                       estimated_similarity(F.col("x"), F.col("y")) >= similarity / 100 - MARGIN])
-    return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        return side.select("band", F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(f"{own}_block"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_block"),
+                           "doc_id", "component", F.lit(own == "rows").alias("is_row"))
+
+    # Each document outside the bucket's largest group meets all of the bucket.
+    blocks = dealt(open_.where("component != main"), "rows", "others").unionByName(dealt(open_, "others", "rows"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    links = (blocks.join(reach, "doc_id").groupBy("band", "rows_block", "others_block")
+             .applyInArrow(lambda block: linked_in_block(block, similarity), f"a {kind}, b {kind}"))
+    return stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -246,18 +277,16 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     links = stored(_confirmed(first, docs, similarity))
     grouped = components(links)
 
-    def joined(pairs: DataFrame) -> None:
-        """Add the links among ``pairs`` to the groups."""
+    def join_groups(found: DataFrame) -> None:
+        """Add links to the groups."""
         nonlocal links, grouped
-        found = stored(_confirmed(pairs, docs, similarity))
         if not found.isEmpty():
             links = links.union(found)
             grouped = components(links)
 
-    joined(stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped)))
-    between = _between_groups(buckets, bits, grouped, docs, similarity)
-    if not between.isEmpty():
-        joined(between)
+    others = stored(unsettled(candidates.join(first, ["a", "b"], "left_anti"), grouped))
+    join_groups(stored(_confirmed(others, docs, similarity)))
+    join_groups(_between_groups(buckets, grouped, docs, similarity))
     result = (sketched.join(sets, key, "left").join(grouped.toDF("set_id", "component"), "set_id", "left")
               .withColumn("component_id", F.coalesce("component", "set_id", "doc_id")))
     return result.select("doc_id", "n_shingles", "component_id",
