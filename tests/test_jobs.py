@@ -8,12 +8,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fixtures import SUMMARY_LATEST, case_rows, raw_cases_df, snapshots_df
 from zonelake.plans import dimension, incremental, refined, upsert
 from zonelake.plans.trusted import build_trusted
 from zonelake.schema import REFINED_DEPARTMENT_PATH
+from zonelake.session import SHUFFLE_CLEANUP_CONF, stored
 from zonelake.sinks.catalog import register_refined_tables, top_departments
 from zonelake.sinks.writers import write_json_lines
 from zonelake.sources.tables import raw_cases, snapshots, source_municipalities
@@ -322,3 +324,14 @@ def test_jobs_over_empty_tables_return_no_rows(spark, sf0001, tmp_path):
     for job in jobs:
         rows = job(spark, str(tmp_path))
         assert rows.isEmpty() and rows.columns == job(spark, sf0001).columns
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    @F.udf("string")
+    def setting(_):
+        return TaskContext.get().getLocalProperty(SHUFFLE_CLEANUP_CONF)
+
+    sums = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).agg(F.sum("id").alias("s"))
+    # Tasks see the settings under which their query runs.
+    assert {r.v for r in stored(sums.select(setting("s").alias("v"))).collect()} == {"true"}
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
