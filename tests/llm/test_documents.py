@@ -297,6 +297,19 @@ def test_passage_is_found_though_others_hold_its_lines_and_a_word_differs(spark)
     assert {(r.doc_id, r.other_id, r.start, r.stop, r.matched) for r in found} == {(60, 50, 80, 140, 59)}
 
 
+def test_passage_is_found_though_many_others_hold_each_of_its_parts(spark):
+    passage = prose(830, 60)
+    texts = {}
+    for k in range(11):
+        for i in (*range(k, 55, 11), *range(900 + k, 955, 11)):
+            texts[i] = " ".join(prose(6000 + i, 60) + passage[4 * k:4 * k + 20])
+    for i in (500, 600, 700):
+        texts[i] = " ".join(prose(6000 + i, 60) + passage)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id, r.start, r.stop) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(600, 500, 60, 120), (700, 500, 60, 120), (700, 600, 60, 120)}
+
+
 def test_texts_that_share_only_a_line_are_not_moved_for_comparison(spark):
     line, passage = " ".join(prose(820, 20)), " ".join(prose(821, 60))
     texts = [(i, f"{' '.join(prose(5000 + i, 60))} {line}") for i in range(6)]
