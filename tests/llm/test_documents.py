@@ -308,6 +308,8 @@ def test_passage_is_found_though_many_others_hold_each_of_its_parts(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {(r.doc_id, r.other_id, r.start, r.stop) for r in passages.repeated_passages(docs).collect()}
     assert found == {(600, 500, 60, 120), (700, 500, 60, 120), (700, 600, 60, 120)}
+    cut = {r.doc_id: r.text for r in passages.cut_passages(docs).collect()}
+    assert {i for i in texts if cut[i] != texts[i]} == {600, 700}
 
 
 def test_texts_that_share_only_a_line_are_not_moved_for_comparison(spark):
